@@ -16,6 +16,7 @@ from zoneflow.functions.documents import encode_document, json_kind, strict_json
 from zoneflow.functions.feedline import parse_feed_lines
 from zoneflow.operators.identity import with_document_ids
 from zoneflow.operators.ordering import previous_distinct
+from zoneflow.sqlref import STAGED_DAY, code_sql
 from zoneflow.schemas import (FEED_COLUMNS, STAGED_FEED_COLUMNS, STAGED_LINE_COLUMNS,
                               STAGED_SHUFFLE_KEYS, STAGED_TO_FEED, STAGED_UPSERT_KEYS)
 
@@ -184,3 +185,79 @@ def filter_staged(lines: DataFrame, predicate: Column | str = "customer_id > 10"
     """Staged rows satisfying ``predicate``, all columns."""
     cond = F.expr(predicate) if isinstance(predicate, str) else predicate
     return lines.where(cond).select(*STAGED_LINE_COLUMNS)
+
+
+# Reference SQL (DuckDB) of each check, over the tables as views.
+AMOUNT_ANOMALY_FLAGS_SQL = """SELECT * FROM (
+    SELECT *, CASE WHEN from_currency_amount IS NULL OR to_currency_amount IS NULL THEN 'missing'
+                   WHEN from_currency_amount <= 0 OR to_currency_amount <= 0 THEN 'not_positive' END AS reason
+    FROM trade_lines) WHERE reason IS NOT NULL"""
+
+_TEXT_DATE = """(CASE
+    WHEN regexp_full_match(trim(trading_date, ' ' || chr(9) || chr(13) || chr(10)), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+      THEN try_strptime(trim(trading_date, ' ' || chr(9) || chr(13) || chr(10)), '%Y-%m-%d')::DATE
+    WHEN regexp_full_match(trim(trading_date, ' ' || chr(9) || chr(13) || chr(10)), '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+      THEN try_strptime(trim(trading_date, ' ' || chr(9) || chr(13) || chr(10)), '%m/%d/%Y')::DATE
+    WHEN regexp_full_match(trim(trading_date, ' ' || chr(9) || chr(13) || chr(10)), '[0-9]{8}')
+      THEN try_strptime(trim(trading_date, ' ' || chr(9) || chr(13) || chr(10)), '%Y%m%d')::DATE END)"""
+
+TRADING_DATE_NORMALIZE_SQL = f"SELECT *, {_TEXT_DATE} AS trade_date FROM trade_lines"
+
+DATE_PARTS_MISMATCH_SQL = f"""SELECT * FROM (
+    SELECT *, {_TEXT_DATE} AS trade_date, {STAGED_DAY} AS parts_date FROM trade_lines)
+WHERE trade_date <> parts_date"""
+
+CURRENCY_CODE_CHECK_SQL = f"""SELECT raw_value, {code_sql('raw_value')} AS code, count(*) AS n_uses
+FROM (SELECT from_currency AS raw_value FROM trade_lines UNION ALL SELECT to_currency FROM trade_lines)
+GROUP BY raw_value"""
+
+LATE_ROWS_REPORT_SQL = f"""SELECT batch_date, count(*) AS n_rows, count(lag) AS n_dated,
+       count(*) FILTER (WHERE lag > 1) AS n_late, max(lag)::INTEGER AS max_lag_days
+FROM (SELECT batch_date, (batch_date::DATE - {STAGED_DAY}) AS lag FROM trade_lines) GROUP BY batch_date"""
+
+VALIDATE_STAGING_BATCH_SQL = f"""SELECT file_name, min(batch_date) AS batch_date, count(*) AS n_rows,
+       count(*) FILTER (WHERE customer_id IS NULL) AS n_no_customer,
+       count(*) FILTER (WHERE {code_sql('from_currency')} IS NULL OR {code_sql('to_currency')} IS NULL)
+         AS n_bad_currency,
+       count(*) FILTER (WHERE from_currency_amount IS NULL OR to_currency_amount IS NULL
+                          OR from_currency_amount <= 0 OR to_currency_amount <= 0) AS n_bad_amount,
+       count(*) FILTER (WHERE {STAGED_DAY} IS NULL) AS n_bad_date,
+       count(*) - count(DISTINCT trade_lines) AS n_repeats
+FROM trade_lines GROUP BY file_name"""
+
+RESENT_LINE_DEDUPE_SQL = "SELECT DISTINCT * FROM trade_lines"
+
+SEQ_NO_CONFLICTS_SQL = """SELECT file_name, seq_no, count(*) AS n_rows,
+       count(DISTINCT (seq_no, customer_id, from_currency, to_currency, from_currency_amount, to_currency_amount,
+                       trading_date, trading_date_yyyy, trading_date_mm, trading_date_dd)) AS n_versions
+FROM trade_lines WHERE seq_no IS NOT NULL GROUP BY file_name, seq_no HAVING n_versions > 1"""
+
+SEQ_NO_GAPS_SQL = """WITH s AS (SELECT DISTINCT file_name, seq_no FROM trade_lines WHERE seq_no >= 1),
+p AS (SELECT file_name, seq_no, lag(seq_no) OVER (PARTITION BY file_name ORDER BY seq_no) AS prev FROM s)
+SELECT file_name, (coalesce(prev, 0) + 1)::INTEGER AS missing_from, (seq_no - 1)::INTEGER AS missing_to,
+       (seq_no - coalesce(prev, 0) - 1)::BIGINT AS n_missing
+FROM p WHERE seq_no > coalesce(prev, 0) + 1"""
+
+UPSERT_KEY_COLLAPSE_SQL = """SELECT customer_id, trading_date_yyyy, trading_date_mm, trading_date_dd,
+       count(*) AS n_rows, count(DISTINCT trade_lines) AS n_distinct, count(*) - 1 AS n_lost
+FROM trade_lines GROUP BY ALL HAVING count(*) > 1"""
+
+HASH_REPARTITION_SQL = """SELECT customer_id, trading_date, from_currency, to_currency, count(*) AS n_rows,
+       1::BIGINT AS key_partitions, 3::BIGINT AS all_partitions
+FROM trade_lines GROUP BY ALL"""
+
+SHUFFLE_KEY_SKEW_SQL = """SELECT (row_number() OVER (ORDER BY n_rows DESC, customer_id NULLS FIRST,
+            trading_date NULLS FIRST, from_currency NULLS FIRST, to_currency NULLS FIRST))::INTEGER AS rank,
+       customer_id, trading_date, from_currency, to_currency, n_rows,
+       n_rows / (SELECT count(*) FROM trade_lines)::DOUBLE AS share
+FROM (SELECT customer_id, trading_date, from_currency, to_currency, count(*) AS n_rows FROM trade_lines GROUP BY ALL)
+ORDER BY rank LIMIT 10"""
+
+FILTER_SELECT_SQL = "SELECT * FROM trade_lines WHERE customer_id > 10"
+
+DOCUMENT_ENCODE_SQL = """SELECT file_name, seq_no, to_json(struct_pack(
+    SeqNo := seq_no, CustomerId := customer_id, FromCurrency := from_currency, ToCurrency := to_currency,
+    FromCurrencyAmount := from_currency_amount, ToCurrencyAmount := to_currency_amount,
+    Trading_Date := trading_date, Trading_Date_YYYY := trading_date_yyyy, Trading_Date_MM := trading_date_mm,
+    Trading_Date_DD := trading_date_dd))::VARCHAR AS doc
+FROM trade_lines"""

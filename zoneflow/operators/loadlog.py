@@ -88,3 +88,48 @@ def staged_file_coverage(lines: DataFrame, log: DataFrame) -> DataFrame:
     return states.groupBy("batch_date").agg(
         F.count(F.lit(1)).alias("n_files"), count_of("loaded"), count_of("failed"),
         count_of("unfinished"), count_of("never"))
+
+
+# Reference SQL (DuckDB) of each report, over the tables as views.
+_LATEST = """latest AS (
+    SELECT file_name, count(*) AS attempts,
+           count(*) FILTER (WHERE status = 101) AS n_failed,
+           count(*) FILTER (WHERE status IS NULL) AS n_unfinished,
+           coalesce(bool_or(status IN (100, 102)), false) AS ever_loaded,
+           arg_max(status, (started_at, load_id)) AS last_status,
+           max(started_at) AS last_started_at
+    FROM load_log GROUP BY file_name)"""
+
+LOAD_HISTORY_PER_FILE_SQL = f"WITH {_LATEST} SELECT * FROM latest"
+
+LOAD_RECONCILE_SQL = """SELECT l.load_id, l.file_name, l.status, l.n_rows, coalesce(d.n, 0)::BIGINT AS n_docs,
+       coalesce(l.n_rows = coalesce(d.n, 0), false) AS matches
+FROM load_log l LEFT JOIN (SELECT load_id, count(*) AS n FROM trade_docs GROUP BY load_id) d USING (load_id)"""
+
+ORPHAN_DOCUMENTS_SQL = """SELECT d.doc_id, d.load_id,
+       CASE WHEN l.load_id IS NULL THEN 'unknown_load' WHEN l.status = 101 THEN 'failed_load'
+            WHEN l.status IS NULL THEN 'unfinished_load' END AS reason
+FROM trade_docs d LEFT JOIN load_log l USING (load_id)
+WHERE l.load_id IS NULL OR l.status = 101 OR l.status IS NULL"""
+
+_STATES = f"""{_LATEST}, files AS (
+    SELECT file_name, min(batch_date) AS batch_date, count(*) AS n_rows FROM trade_lines GROUP BY file_name),
+states AS (
+    SELECT f.*, l.attempts, CASE WHEN l.file_name IS NULL THEN 'never'
+        WHEN l.last_status IN (100, 102) THEN 'loaded' WHEN l.last_status = 101 THEN 'failed'
+        WHEN l.last_status IS NULL THEN 'unfinished' ELSE 'other' END AS state
+    FROM files f LEFT JOIN latest l USING (file_name))"""
+
+LOAD_RETRY_PLAN_SQL = f"""WITH {_STATES}
+SELECT file_name, batch_date, state AS reason, coalesce(attempts, 0)::BIGINT AS attempts, n_rows
+FROM states WHERE state <> 'loaded'"""
+
+STAGED_FILE_COVERAGE_SQL = f"""WITH {_STATES}
+SELECT batch_date, count(*) AS n_files, count(*) FILTER (WHERE state = 'loaded') AS n_loaded,
+       count(*) FILTER (WHERE state = 'failed') AS n_failed,
+       count(*) FILTER (WHERE state = 'unfinished') AS n_unfinished,
+       count(*) FILTER (WHERE state = 'never') AS n_never
+FROM states GROUP BY batch_date"""
+
+OPERATION_TAG_SQL = """SELECT load_id, 'Comment ' || strftime(started_at, '%m/%d/%Y, %H:%M:%S') AS write_tag,
+       'Comment READ ' || strftime(started_at, '%m/%d/%Y, %H:%M:%S') AS read_tag FROM load_log"""

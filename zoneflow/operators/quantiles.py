@@ -1,12 +1,15 @@
-"""Exact order statistics per group without holding a group in one task.
+"""Exact order statistics per group without holding a large group in one task.
 
 Spark's exact percentile aggregates keep every distinct value of a group in
 one buffer, and a window ordered within a group sends the group to one task;
-either fails when one group holds a large share of the rows.  Here the
-(group, value) counts are range-partitioned on (group, value), so a large
-group is cut into contiguous slices over many tasks.  Each slice computes
-running counts locally; a small per-slice summary gives every slice the
-count of smaller values held by earlier slices.
+either fails when one group holds a large share of the rows.
+
+Here a first aggregation finds, per group, the count ``n`` and a narrow
+bracket of values around the wanted rank with ``percentile_approx`` (whose
+rank error is at most ``n / accuracy``); groups smaller than ``accuracy``
+take their whole range as the bracket.  A second aggregation counts, per
+group, the values below the bracket and each distinct value inside it.  Only
+those few in-bracket values are ordered per group to find the exact one.
 """
 
 from __future__ import annotations
@@ -15,33 +18,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def group_rank_value(df: DataFrame, group_cols: list[str], value_col: str, rank: F.Column,
-                     out_col: str = "value", slices: int | None = None) -> DataFrame:
-    """Per group, the value at 1-based position ``rank`` in ascending order (nulls ignored).
+def group_quantile_exact(df: DataFrame, group_cols: list[str], value_col: str, q: float,
+                         out_col: str = "value", accuracy: int = 10_000) -> DataFrame:
+    """Per group, the value at 1-based position ``ceil(q * n)`` in ascending order (nulls ignored).
 
-    ``rank`` is an expression over ``n``, the group's count of non-null
-    values (for the lower median: ``ceil(n / 2)``).  Returns ``group_cols``,
-    ``n`` and ``out_col``.
+    Returns ``group_cols``, ``n`` and ``out_col``.
     """
-    values = df.where(F.col(value_col).isNotNull())
-    counts = values.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    n_slices = slices or df.sparkSession.sparkContext.defaultParallelism
-    sliced = (counts.repartitionByRange(n_slices, *group_cols, value_col)
-              .withColumn("_slice", F.spark_partition_id()))
-    in_slice = Window.partitionBy(*group_cols, "_slice").orderBy(value_col)
-    running = sliced.withColumn("_run", F.sum("_c").over(in_slice))
-    per_slice = running.groupBy(*group_cols, "_slice").agg(F.sum("_c").alias("_slice_n"))
-    before = Window.partitionBy(*group_cols).orderBy("_slice")
-    offsets = (per_slice
-               .withColumn("_offset", F.coalesce(F.sum("_slice_n").over(
-                   before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .withColumn("n", F.sum("_slice_n").over(Window.partitionBy(*group_cols)))
-               .withColumn("_k", rank))
-    ranked = running.join(offsets, [*group_cols, "_slice"])
-    hit = (F.col("_offset") + F.col("_run") >= F.col("_k")) & (F.col("_offset") + F.col("_run") - F.col("_c") < F.col("_k"))
-    return ranked.where(hit).select(*group_cols, "n", F.col(value_col).alias(out_col))
+    margin = 4.0 / accuracy
+    vals = df.where(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).alias("_v"))
+    approx = F.percentile_approx("_v", [max(q - margin, 0.0), min(q + margin, 1.0)], accuracy)
+    stats = vals.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"), approx.alias("_b"))
+    small = F.col("n") < accuracy
+    stats = stats.select(
+        *group_cols, "n", F.greatest(F.lit(1), F.ceil(F.col("n") * q)).alias("_k"),
+        F.when(small, F.col("_min")).otherwise(F.col("_b")[0]).alias("_lo"),
+        F.when(small, F.col("_max")).otherwise(F.col("_b")[1]).alias("_hi"))
+    tier = F.when(F.col("_v") < F.col("_lo"), 0).when(F.col("_v") > F.col("_hi"), 2).otherwise(1)
+    bucketed = vals.join(stats, group_cols).select(
+        *group_cols, "n", "_k", tier.alias("_tier"), F.when(tier == 1, F.col("_v")).alias("_v"))
+    counted = bucketed.groupBy(*group_cols, "n", "_k", "_tier", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    in_order = Window.partitionBy(*group_cols).orderBy("_tier", "_v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    cum = counted.withColumn("_cum", F.sum("_c").over(in_order))
+    hit = (F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k")) & (F.col("_tier") == 1)
+    return cum.where(hit).select(*group_cols, "n", F.col("_v").alias(out_col))
 
 
 def lower_median(df: DataFrame, group_cols: list[str], value_col: str, out_col: str = "median") -> DataFrame:
     """Per group, the lower middle value: position ceil(n / 2) in ascending order."""
-    return group_rank_value(df, group_cols, value_col, F.ceil(F.col("n") / 2), out_col)
+    return group_quantile_exact(df, group_cols, value_col, 0.5, out_col)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from zoneflow.functions.codes import feed_trade_day
 from zoneflow.functions.documents import canonical_json, fields_as_text, json_kind
 from zoneflow.schemas import FEED_SCHEMA, INT_FIELDS
+from zoneflow.sqlref import DECLARED_DOCS, FEED_DAY
 
 
 def raw_duplicate_documents(docs: DataFrame) -> DataFrame:
@@ -60,3 +61,49 @@ def in_date_range(declared: DataFrame, start: str, end: str) -> DataFrame:
     """Rows whose trade date parts form a day within [start, end]; undated rows never qualify."""
     day = feed_trade_day()
     return declared.where(day.between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
+
+
+# Reference SQL (DuckDB) of each profile, over the tables as views.
+DECLARED_DOCS_SQL = DECLARED_DOCS
+
+READ_BACK_TRADE_EVENTS_SQL = f"SELECT * FROM ({DECLARED_DOCS}) WHERE CustomerId > 10"
+
+SQL_VIEW_SQL = f"SELECT * FROM ({DECLARED_DOCS}) WHERE Trading_Date_YYYY = 2026 AND Trading_Date_MM = 4"
+
+PREVIEW_SQL = f"SELECT * FROM ({DECLARED_DOCS}) WHERE CustomerId > 10 ORDER BY _id LIMIT 20"
+
+RAW_DATE_RANGE_SCAN_SQL = f"""SELECT * FROM ({DECLARED_DOCS})
+WHERE {FEED_DAY} BETWEEN DATE '2026-03-25' AND DATE '2026-04-05'"""
+
+RANGE_SPLIT_SCAN_SQL = f"SELECT * FROM ({DECLARED_DOCS}) WHERE CustomerId >= 11 AND CustomerId < 150000"
+
+RAW_COMPACT_LATEST_PER_KEY_SQL = f"""SELECT * EXCLUDE (rn) FROM (
+    SELECT d.*, row_number() OVER (PARTITION BY CustomerId, Trading_Date_YYYY, Trading_Date_MM, Trading_Date_DD
+                                   ORDER BY t.loaded_at DESC, t.doc_id DESC) AS rn
+    FROM ({DECLARED_DOCS}) d JOIN trade_docs t ON t.doc_id = d._id) WHERE rn = 1"""
+
+RAW_DUPLICATE_DOCUMENTS_SQL = """SELECT min(doc_id) AS first_doc_id, count(*) AS n_docs,
+       count(DISTINCT load_id) AS n_loads
+FROM trade_docs GROUP BY list_sort(map_entries(json_transform(doc, '"MAP(VARCHAR, JSON)"')))::VARCHAR
+HAVING count(*) >= 2"""
+
+_KIND = """CASE WHEN v IS NULL THEN 'null' ELSE CASE json_type(v) WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+    WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+    ELSE CASE WHEN regexp_full_match(v::VARCHAR, '-?[0-9]+') THEN 'integer' ELSE 'number' END END END"""
+
+RAW_SCHEMA_DRIFT_SQL = f"""WITH f AS (
+    SELECT t.doc_id, t.loaded_at, e.key AS field, e.value AS v
+    FROM trade_docs t, LATERAL (SELECT unnest(map_entries(json_transform(t.doc, '"MAP(VARCHAR, JSON)"')), recursive := true)) e)
+SELECT field, {_KIND} AS kind, count(*) AS n_docs, min(loaded_at) AS first_loaded_at,
+       max(loaded_at) AS last_loaded_at
+FROM f GROUP BY ALL"""
+
+RAW_DOC_TYPE_CONFLICTS_SQL = f"""WITH f AS (
+    SELECT t.doc_id, t.load_id, x.field, json_extract(t.doc, '$."' || x.field || '"') AS v, x.is_int
+    FROM trade_docs t, (VALUES ('SeqNo', true), ('CustomerId', true), ('FromCurrency', false),
+        ('ToCurrency', false), ('FromCurrencyAmount', true), ('ToCurrencyAmount', true), ('Trading_Date', false),
+        ('Trading_Date_YYYY', true), ('Trading_Date_MM', true), ('Trading_Date_DD', true)) x(field, is_int))
+SELECT doc_id, load_id, field, {_KIND} AS kind FROM f
+WHERE v IS NOT NULL AND json_type(v) <> 'NULL'
+  AND CASE WHEN is_int THEN NOT (json_type(v) IN ('BIGINT', 'UBIGINT') AND try_cast(v::VARCHAR AS INTEGER) IS NOT NULL)
+           ELSE json_type(v) <> 'VARCHAR' END"""

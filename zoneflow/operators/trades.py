@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from zoneflow.functions.codes import currency_code, staged_trade_day
 from zoneflow.operators.quantiles import lower_median
 from zoneflow.schemas import STAGED_LINE_COLUMNS
+from zoneflow.sqlref import TRADES_CTE
 
 
 def trades(lines: DataFrame) -> DataFrame:
@@ -119,3 +120,53 @@ def customer_activity_span(lines: DataFrame) -> DataFrame:
     return (trades(lines).groupBy("customer_id")
             .agg(F.min("trade_day").alias("first_day"), F.max("trade_day").alias("last_day"),
                  F.count_distinct("trade_day").alias("n_days"), F.count(F.lit(1)).alias("n_trades")))
+
+
+# Reference SQL (DuckDB) of each report, over the tables as views.
+
+DAILY_PAIR_VOLUME_SQL = f"""WITH {TRADES_CTE}
+SELECT trade_day, from_code, to_code, count(*) AS n_trades,
+       sum(from_currency_amount)::BIGINT AS sold_total, sum(to_currency_amount)::BIGINT AS bought_total
+FROM trades GROUP BY ALL"""
+
+CUSTOMER_DAILY_TURNOVER_SQL = f"""WITH {TRADES_CTE}
+SELECT customer_id, trade_day, from_code, count(*) AS n_trades, sum(from_currency_amount)::BIGINT AS sold_total
+FROM trades GROUP BY ALL"""
+
+DAILY_RATE_STATS_SQL = f"""WITH {TRADES_CTE}, r AS (
+    SELECT *, to_currency_amount::DOUBLE / from_currency_amount::DOUBLE AS rate FROM trades)
+SELECT trade_day, from_code, to_code, count(*) AS n_trades, min(rate) AS min_rate, max(rate) AS max_rate,
+       avg(rate) AS avg_rate
+FROM r GROUP BY ALL"""
+
+RATE_OUTLIERS_SQL = f"""WITH {TRADES_CTE}, r AS (
+    SELECT *, to_currency_amount::DOUBLE / from_currency_amount::DOUBLE AS rate FROM trades),
+m AS (SELECT trade_day, from_code, to_code, quantile_disc(rate, 0.5) AS median_rate FROM r GROUP BY ALL)
+SELECT customer_id, trade_day, from_code, to_code, from_currency_amount, to_currency_amount, rate, median_rate
+FROM r JOIN m USING (trade_day, from_code, to_code)
+WHERE rate > median_rate * 10 OR rate < median_rate / 10"""
+
+TOP_CUSTOMERS_BY_TRADES_SQL = f"""WITH {TRADES_CTE}
+SELECT (row_number() OVER (ORDER BY count(*) DESC, customer_id))::INTEGER AS rank, customer_id,
+       count(*) AS n_trades, count(DISTINCT trade_day) AS n_days
+FROM trades GROUP BY customer_id ORDER BY n_trades DESC, customer_id LIMIT 10"""
+
+CURRENCY_NET_FLOW_SQL = f"""WITH {TRADES_CTE}, legs AS (
+    SELECT to_code AS currency, trade_day, to_currency_amount AS gain, 0 AS loss FROM trades
+    UNION ALL SELECT from_code, trade_day, 0, from_currency_amount FROM trades)
+SELECT currency, trade_day, sum(gain)::BIGINT AS bought, sum(loss)::BIGINT AS sold,
+       (sum(gain) - sum(loss))::BIGINT AS net
+FROM legs GROUP BY ALL"""
+
+CUSTOMER_NET_POSITION_SQL = f"""WITH {TRADES_CTE}, legs AS (
+    SELECT customer_id, to_code AS currency, trade_day, to_currency_amount::BIGINT AS amt FROM trades
+    UNION ALL SELECT customer_id, from_code, trade_day, -from_currency_amount::BIGINT FROM trades),
+d AS (SELECT customer_id, currency, trade_day, sum(amt)::BIGINT AS day_net FROM legs GROUP BY ALL)
+SELECT customer_id, currency, trade_day, day_net,
+       (sum(day_net) OVER (PARTITION BY customer_id, currency ORDER BY trade_day))::BIGINT AS position
+FROM d"""
+
+CUSTOMER_ACTIVITY_SPAN_SQL = f"""WITH {TRADES_CTE}
+SELECT customer_id, min(trade_day) AS first_day, max(trade_day) AS last_day,
+       count(DISTINCT trade_day) AS n_days, count(*) AS n_trades
+FROM trades GROUP BY customer_id"""
