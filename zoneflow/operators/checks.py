@@ -261,3 +261,13 @@ DOCUMENT_ENCODE_SQL = """SELECT file_name, seq_no, to_json(struct_pack(
     Trading_Date := trading_date, Trading_Date_YYYY := trading_date_yyyy, Trading_Date_MM := trading_date_mm,
     Trading_Date_DD := trading_date_dd))::VARCHAR AS doc
 FROM trade_lines"""
+
+JSON_PROMOTE_SQL = """WITH cells AS (
+    SELECT file_name, seq_no, 'from_currency' AS column_name, from_currency AS text FROM trade_lines
+    UNION ALL SELECT file_name, seq_no, 'to_currency', to_currency FROM trade_lines
+    UNION ALL SELECT file_name, seq_no, 'trading_date', trading_date FROM trade_lines)
+SELECT file_name, seq_no, column_name,
+       CASE json_type(text::JSON) WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+            WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_kind,
+       trim(text, ' ' || chr(9) || chr(13) || chr(10)) AS value
+FROM cells WHERE text IS NOT NULL AND json_valid(text)"""

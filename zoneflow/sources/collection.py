@@ -125,6 +125,10 @@ class DocumentCollection:
         path = self.current_path(spark) or self._next_path(spark)
         (self._writer(self._prepare(docs), "overwrite")
          .option("partitionOverwriteMode", "dynamic").save(path))
+        # The dynamic overwrite commits through a staging folder, whose success
+        # marker does not reach the snapshot; the write has committed, so mark it.
+        if not storage.exists(spark, f"{path}/_SUCCESS"):
+            storage.write_text_file(spark, f"{path}/_SUCCESS", "")
 
 
 def declared_reading(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -204,3 +208,23 @@ def range_split_scan(spark: SparkSession, path: str, key: str = "CustomerId",
     if upper is not None:
         df = df.where(F.col(key) < upper)
     return declared_reading(df)
+
+
+# Reference SQL (DuckDB) of the inferred reading of trade_docs, with the field
+# types its documents give: integers for the customer and date parts, text otherwise.
+INFERRED_DOCS_SQL = """SELECT doc_id AS _id,
+    CASE WHEN json_type(doc, '$.CustomerId') IN ('BIGINT', 'UBIGINT') THEN json_extract(doc, '$.CustomerId')::BIGINT END
+        AS CustomerId,
+    CASE json_type(doc, '$.FromCurrency') WHEN 'VARCHAR' THEN json_extract_string(doc, '$.FromCurrency')
+        WHEN 'NULL' THEN NULL ELSE json_extract(doc, '$.FromCurrency')::VARCHAR END AS FromCurrency,
+    CASE json_type(doc, '$.ToCurrency') WHEN 'VARCHAR' THEN json_extract_string(doc, '$.ToCurrency')
+        WHEN 'NULL' THEN NULL ELSE json_extract(doc, '$.ToCurrency')::VARCHAR END AS ToCurrency,
+    CASE json_type(doc, '$.Trading_Date') WHEN 'VARCHAR' THEN json_extract_string(doc, '$.Trading_Date')
+        WHEN 'NULL' THEN NULL ELSE json_extract(doc, '$.Trading_Date')::VARCHAR END AS Trading_Date,
+    CASE WHEN json_type(doc, '$.Trading_Date_YYYY') IN ('BIGINT', 'UBIGINT')
+        THEN json_extract(doc, '$.Trading_Date_YYYY')::BIGINT END AS Trading_Date_YYYY,
+    CASE WHEN json_type(doc, '$.Trading_Date_MM') IN ('BIGINT', 'UBIGINT')
+        THEN json_extract(doc, '$.Trading_Date_MM')::BIGINT END AS Trading_Date_MM,
+    CASE WHEN json_type(doc, '$.Trading_Date_DD') IN ('BIGINT', 'UBIGINT')
+        THEN json_extract(doc, '$.Trading_Date_DD')::BIGINT END AS Trading_Date_DD
+FROM trade_docs"""
