@@ -6,12 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space removed around codes and date text: space, tab, CR, LF.
-_EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
+EDGE_SPACE = " \t\r\n"
 
 
 def strip_space(col: Column | str) -> Column:
     """Remove leading and trailing spaces, tabs, carriage returns and line feeds."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, _EDGE_SPACE, "")
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(EDGE_SPACE))
 
 
 def currency_code(col: Column | str) -> Column:

@@ -19,18 +19,22 @@ from zoneflow.sqlref import TRADES_CTE
 
 
 def trades(lines: DataFrame) -> DataFrame:
-    """Distinct valid trades with ``from_code``, ``to_code`` and ``trade_day`` added."""
-    coded = lines.select(*STAGED_LINE_COLUMNS).where(
+    """Distinct valid trades with ``from_code``, ``to_code`` and ``trade_day`` added.
+
+    Rows are filtered first (the simple predicates reach the Parquet scan),
+    de-duplicated on the staged columns alone (a hash aggregate), and only
+    then given their derived columns.
+    """
+    valid = lines.select(*STAGED_LINE_COLUMNS).where(
         F.col("customer_id").isNotNull()
-        & (F.col("from_currency_amount") > 0) & (F.col("to_currency_amount") > 0))
-    coded = coded.select(
+        & (F.col("from_currency_amount") > 0) & (F.col("to_currency_amount") > 0)
+        & currency_code("from_currency").isNotNull() & currency_code("to_currency").isNotNull()
+        & staged_trade_day().isNotNull())
+    return valid.distinct().select(
         *STAGED_LINE_COLUMNS,
         currency_code("from_currency").alias("from_code"),
         currency_code("to_currency").alias("to_code"),
         staged_trade_day().alias("trade_day"))
-    valid = coded.where(F.col("from_code").isNotNull() & F.col("to_code").isNotNull()
-                        & F.col("trade_day").isNotNull())
-    return valid.dropDuplicates(STAGED_LINE_COLUMNS)
 
 
 def _long(c: str) -> F.Column:
