@@ -143,3 +143,35 @@ def test_scratch_root_comes_from_the_session(spark):
     root = storage.scratch_root(spark)
     path = storage.fresh_dir(spark, "t")
     assert path.startswith(root) and storage.exists(spark, path)
+
+
+def test_resume_loads_only_files_not_done_and_nothing_twice(spark, tmp_path):
+    import datetime as dt
+
+    from zoneflow.plans.recovery import LOAD_LOG_SCHEMA, read_log, resume_unloaded_files
+
+    cols = ("batch_date string, file_name string, received_at timestamp, seq_no int, customer_id int, "
+            "from_currency string, to_currency string, from_currency_amount int, to_currency_amount int, "
+            "trading_date string, trading_date_yyyy int, trading_date_mm int, trading_date_dd int")
+    t = dt.datetime(2026, 3, 1)
+    lines = spark.createDataFrame([
+        ("b1", "f_done", t, 1, 11, "USD", "EUR", 1, 1, "2026-03-01", 2026, 3, 1),
+        ("b1", "f_failed", t, 1, 12, "USD", "EUR", 1, 1, "2026-03-01", 2026, 3, 1),
+        ("b1", "f_failed", t, 1, 12, "USD", "EUR", 1, 1, "2026-03-01", 2026, 3, 1),
+        ("b2", "f_never", t, 1, 13, None, "EUR", 1, 1, "2026-03-01", 2026, 3, 1),
+        ("b2", "f_retried", t, 1, 14, "USD", "EUR", 1, 1, "2026-03-01", 2026, 3, 1),
+    ], cols)
+    log_path = str(tmp_path / "log")
+    spark.createDataFrame([
+        ("l1", "b1", "f_done", "append", t, t, 100, 1, 0),
+        ("l2", "b1", "f_failed", "append", t, t, 101, None, None),
+        ("l3", "b2", "f_retried", "append", t, None, None, None, None),
+        ("l4", "b2", "f_retried", "append", t + dt.timedelta(hours=1), t, 102, 1, 1),
+    ], LOAD_LOG_SCHEMA).write.parquet(f"{log_path}/attempt=earlier")
+    coll = DocumentCollection(str(tmp_path / "raw"))
+    first = resume_unloaded_files(spark, lines, read_log(spark, log_path), coll, log_path)
+    assert sorted((r["file_name"], r["CustomerId"]) for r in first.collect()) == [
+        ("f_failed", 12), ("f_failed", 12), ("f_never", 13)]
+    second = resume_unloaded_files(spark, lines, read_log(spark, log_path), coll, log_path)
+    assert second.count() == 0 and coll.read(spark).count() == 3
+    assert read_log(spark, log_path).count() == 6

@@ -1,7 +1,9 @@
 """The load audit table: one row per load attempt.
 
-Rows are appended, never rewritten.  A failed load records status 101 before
-its error is re-raised, so the table shows every attempt.
+Rows are appended, never rewritten: each attempt writes its row to its own
+folder ``attempt=<load id>``, so concurrent loads never share an output
+folder.  A failed load records status 101 before its error is re-raised, so
+the table shows every attempt.
 """
 
 from __future__ import annotations
@@ -27,13 +29,14 @@ AUDIT_SCHEMA = T.StructType([
 
 
 def append_audit(spark: SparkSession, audit_path: str, results: list[LoadResult]) -> None:
-    rows = [(r.load_id, r.source, r.n_rows, r.n_malformed, r.status, float(r.seconds), r.write_tag,
-             r.started_at) for r in results]
-    spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(audit_path)
+    for r in results:
+        row = (r.load_id, r.source, r.n_rows, r.n_malformed, r.status, float(r.seconds), r.write_tag, r.started_at)
+        (spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode("overwrite")
+         .parquet(f"{audit_path.rstrip('/')}/attempt={r.load_id}"))
 
 
 def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:
-    return spark.read.schema(AUDIT_SCHEMA).parquet(audit_path)
+    return spark.read.schema(AUDIT_SCHEMA).parquet(audit_path).select(*AUDIT_SCHEMA.names)
 
 
 def audited(spark: SparkSession, audit_path: str, source: str,

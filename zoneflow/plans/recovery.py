@@ -37,39 +37,59 @@ LOAD_LOG_SCHEMA = T.StructType([
 
 
 def resume_unloaded_files(spark: SparkSession, lines: DataFrame, log: DataFrame, collection: DocumentCollection,
-                          log_path: str) -> DataFrame:
+                          log_path: str, parallel: int = 4) -> DataFrame:
     """Load every staged file whose latest attempt did not succeed; return the rows this run loaded.
 
     ``lines`` are staged rows (``batch_date``, ``file_name`` and the typed
     feed columns); ``log`` the load log so far.  Each pending file is loaded
     as its own load and appended to the collection, and one attempt row per
     file (status and counts observed on the write) is appended to the log at
-    ``log_path``.  A failing file records status 101 and the error is raised.
+    ``log_path``; up to ``parallel`` files load at once.  A failing file
+    records status 101 and the first error is raised after the others finish.
     """
-    pending = [r["file_name"] for r in files_to_load(lines, log).orderBy("file_name").collect()]
-    loads: list[tuple[str, str]] = []
-    for name in pending:
-        file_rows = lines.where(F.col("file_name") == name)
-        batch = file_rows.select(F.min("batch_date")).first()[0]
+    from concurrent.futures import ThreadPoolExecutor
+
+    pending = [(r["file_name"], r["batch_date"]) for r in
+               files_to_load(lines, log).join(lines.groupBy("file_name").agg(F.min("batch_date").alias("batch_date")),
+                                              "file_name").orderBy("file_name").collect()]
+    if not collection.partition_by:
+        collection.ensure_snapshot(spark)
+
+    def one(name: str, batch: str) -> tuple[str, str]:
         load_id = new_load_id()
         started = dt.datetime.now()
         try:
-            result = load_rows(spark, staged_as_feed(file_rows), collection, load_id=load_id, source=name)
+            result = load_rows(spark, staged_as_feed(lines.where(F.col("file_name") == name)), collection,
+                               load_id=load_id, source=name)
         except Exception:
-            _append_log(spark, log_path, [(load_id, batch, name, "append", started, dt.datetime.now(),
-                                           STATUS_FAILURE, None, None)])
+            _append_log(spark, log_path, (load_id, batch, name, "append", started, dt.datetime.now(),
+                                          STATUS_FAILURE, None, None))
             raise
-        _append_log(spark, log_path, [(load_id, batch, name, "append", started, dt.datetime.now(),
-                                       result.status, result.n_rows, result.n_malformed)])
-        loads.append((load_id, name))
-    files = spark.createDataFrame(loads, "load_id string, file_name string")
+        _append_log(spark, log_path, (load_id, batch, name, "append", started, dt.datetime.now(),
+                                      result.status, result.n_rows, result.n_malformed))
+        return load_id, name
+
+    workers = 1 if collection.partition_by else max(1, parallel)
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(one, name, batch) for name, batch in pending]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+    files = spark.createDataFrame([f.result() for f in futures], "load_id string, file_name string")
     docs = collection.docs(spark).join(F.broadcast(files), "load_id")
     fields = declared_fields("doc")
     return docs.select("file_name", *[fields[c].alias(c) for c in FEED_COLUMNS])
 
 
-def _append_log(spark: SparkSession, log_path: str, rows: list[tuple]) -> None:
-    spark.createDataFrame(rows, LOAD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
+def read_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The load log: every attempt row under ``log_path`` (one folder per attempt)."""
+    return spark.read.schema(LOAD_LOG_SCHEMA).parquet(log_path).select(*LOAD_LOG_SCHEMA.names)
+
+
+def _append_log(spark: SparkSession, log_path: str, row: tuple) -> None:
+    """Append one attempt row in its own folder, so concurrent loads never share an output folder."""
+    (spark.createDataFrame([row], LOAD_LOG_SCHEMA).coalesce(1).write.mode("overwrite")
+     .parquet(f"{log_path.rstrip('/')}/attempt={row[0]}"))
 
 
 def quarantine_malformed_lines(spark: SparkSession, feed: DataFrame, collection: DocumentCollection,

@@ -6,10 +6,16 @@ folders by document fields.  Documents are schemaless, as in a document
 store; readers apply a schema on read.
 
 Each collection folder holds numbered snapshots (``version-000001`` ...).  A
-snapshot counts only once Spark's job commit has written its ``_SUCCESS``
-marker, so a write that fails midway never becomes visible: appends add files
-to the current snapshot through the commit protocol, and rewrites (upserts,
-compaction) build the next snapshot and switch to it only on success.
+snapshot counts only once it carries its ``_SUCCESS`` marker, so a write that
+fails midway never becomes visible: rewrites (upserts, compaction) build the
+next snapshot and switch to it only on success.
+
+In a collection without a folder layout, every load is its own folder
+``load_id=<id>`` inside the snapshot.  Loads therefore commit independently
+and may run concurrently (each Spark write has its own output folder and
+committer), a failed load is one folder to remove, and counting a load's
+documents reads folder names only.  A collection laid out by document fields
+keeps ``load_id`` as a column and takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -74,18 +80,29 @@ class DocumentCollection:
         """The stored document rows of the current snapshot (empty if none)."""
         path = self.current_path(spark)
         schema = self.physical_schema()
-        if path is None:
+        if path is None or not storage.has_data_files(spark, path):
             return spark.createDataFrame([], schema)
         reader = spark.read.schema(schema)
-        if self.file_format == "json":
-            return reader.json(path)
-        return reader.parquet(path)
+        df = reader.json(path) if self.file_format == "json" else reader.parquet(path)
+        return df.select(*schema.names)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Documents under the declared raw schema: ``_id`` then the ten feed fields."""
         return declared_reading(self.docs(spark))
 
     # -- writing ---------------------------------------------------------
+    def ensure_snapshot(self, spark: SparkSession) -> str:
+        """The current snapshot folder, creating an empty committed one for a new collection."""
+        path = self.current_path(spark)
+        if path is None:
+            path = self._next_path(spark)
+            storage.mkdirs(spark, path)
+            storage.write_text_file(spark, f"{path}/_SUCCESS", "")
+        return path
+
+    def _layout(self) -> tuple[str, ...]:
+        return self.partition_by or ("load_id",)
+
     def _prepare(self, docs: DataFrame) -> DataFrame:
         rows = docs.select(*DOC_COLUMNS)
         if not self.partition_by:
@@ -98,20 +115,30 @@ class DocumentCollection:
         return rows.hint("rebalance", *self.partition_by)
 
     def _writer(self, rows: DataFrame, mode: str):
-        w = rows.write.mode(mode)
-        if self.partition_by:
-            w = w.partitionBy(*self.partition_by)
-        return w.format(self.file_format)
+        return rows.write.mode(mode).partitionBy(*self._layout()).format(self.file_format)
 
-    def append(self, spark: SparkSession, docs: DataFrame) -> None:
-        """Add documents to the current snapshot, keeping every existing one."""
-        path = self.current_path(spark) or self._next_path(spark)
+    def append(self, spark: SparkSession, docs: DataFrame, load_id: str | None = None,
+               replay: bool = False) -> None:
+        """Add the documents of one load to the current snapshot, keeping every existing one.
+
+        Without a folder layout the load goes to its own ``load_id=<id>``
+        folder; ``replay=True`` overwrites that folder, so writing the same
+        load again (a replayed stream batch) leaves one copy.
+        """
+        path = self.ensure_snapshot(spark)
+        if not self.partition_by and load_id is not None:
+            rows = docs.select(*[c for c in DOC_COLUMNS if c != "load_id"])
+            mode = "overwrite" if replay else "errorifexists"
+            rows.write.mode(mode).format(self.file_format).save(f"{path}/load_id={load_id}")
+            return
         self._writer(self._prepare(docs), "append").save(path)
 
     def replace(self, spark: SparkSession, docs: DataFrame) -> str:
         """Write ``docs`` as the next snapshot; it becomes current only if the write commits."""
         path = self._next_path(spark)
         self._writer(self._prepare(docs), "errorifexists").save(path)
+        if not storage.exists(spark, f"{path}/_SUCCESS"):
+            storage.write_text_file(spark, f"{path}/_SUCCESS", "")
         return path
 
     def overwrite_partitions(self, spark: SparkSession, docs: DataFrame) -> None:
