@@ -159,9 +159,13 @@ class DocumentCollection:
 
 
 def declared_reading(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Read document rows under the declared raw schema: ``_id`` then the ten feed fields."""
-    fields = declared_fields("doc")
-    return docs.select(F.col(id_col).alias("_id"), *[fields[c].alias(c) for c in FEED_COLUMNS])
+    """Read document rows under the declared raw schema: ``_id`` then the ten feed fields.
+
+    Each document is parsed once into a struct column; filters on the fields
+    then apply to that struct instead of parsing the document again.
+    """
+    parsed = docs.select(F.col(id_col).alias("_id"), declared_fields("doc").alias("_f"))
+    return parsed.select("_id", *[F.col(f"_f.{c}").alias(c) for c in FEED_COLUMNS])
 
 
 def collection_scan(spark: SparkSession, collection: DocumentCollection) -> DataFrame:
