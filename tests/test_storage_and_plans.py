@@ -175,3 +175,22 @@ def test_resume_loads_only_files_not_done_and_nothing_twice(spark, tmp_path):
     second = resume_unloaded_files(spark, lines, read_log(spark, log_path), coll, log_path)
     assert second.count() == 0 and coll.read(spark).count() == 3
     assert read_log(spark, log_path).count() == 6
+
+
+def test_spread_by_folders_splits_a_hot_folder_and_keeps_rows(spark):
+    from collections import Counter
+
+    from zoneflow.operators.sinks import spread_by_folders
+
+    rows = [("hot", i) for i in range(900)] + [(f"c{i % 50}", i) for i in range(100)] + [(None, 1)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    out = spread_by_folders(df, ["k"], tasks=4).withColumn("p", F.spark_partition_id())
+    got = out.collect()
+    assert Counter((r["k"], r["v"]) for r in got) == Counter(rows)
+    hot_tasks = {r["p"] for r in got if r["k"] == "hot"}
+    assert len(hot_tasks) >= 2
+    cold_tasks = {}
+    for r in got:
+        if r["k"] != "hot":
+            cold_tasks.setdefault(r["k"], set()).add(r["p"])
+    assert all(len(t) == 1 for t in cold_tasks.values())

@@ -107,12 +107,13 @@ class DocumentCollection:
         rows = docs.select(*DOC_COLUMNS)
         if not self.partition_by:
             return rows
+        from zoneflow.operators.sinks import spread_by_folders
+
         fields = declared_fields("doc")
         rows = rows.select(*DOC_COLUMNS, *[fields[c].alias(c) for c in self.partition_by])
-        # Rebalance on the folder columns: rows of one folder meet in few
-        # tasks (few files per folder), and adaptive execution splits a
-        # skewed folder value over several tasks instead of one.
-        return rows.hint("rebalance", *self.partition_by)
+        # One writer per folder in general, several for a folder holding a
+        # large share of the rows.
+        return spread_by_folders(rows, list(self.partition_by))
 
     def _writer(self, rows: DataFrame, mode: str):
         return rows.write.mode(mode).partitionBy(*self._layout()).format(self.file_format)
