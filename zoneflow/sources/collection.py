@@ -87,8 +87,13 @@ class DocumentCollection:
         return df.select(*schema.names)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Documents under the declared raw schema: ``_id`` then the ten feed fields."""
-        return declared_reading(self.docs(spark))
+        """Documents under the declared raw schema: ``_id`` then the ten feed fields.
+
+        Folder columns hold the declared value of their field (they are
+        written from it), so those fields are read from the folder names: a
+        filter on them prunes folders instead of parsing every document.
+        """
+        return declared_reading(self.docs(spark), from_columns=self.partition_by)
 
     # -- writing ---------------------------------------------------------
     def ensure_snapshot(self, spark: SparkSession) -> str:
@@ -159,14 +164,16 @@ class DocumentCollection:
             storage.write_text_file(spark, f"{path}/_SUCCESS", "")
 
 
-def declared_reading(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def declared_reading(docs: DataFrame, id_col: str = "doc_id", from_columns: tuple[str, ...] = ()) -> DataFrame:
     """Read document rows under the declared raw schema: ``_id`` then the ten feed fields.
 
     Each document is parsed once into a struct column; filters on the fields
-    then apply to that struct instead of parsing the document again.
+    then apply to that struct instead of parsing the document again.  Fields
+    named in ``from_columns`` are taken from the row's columns of that name.
     """
-    parsed = docs.select(F.col(id_col).alias("_id"), declared_fields("doc").alias("_f"))
-    return parsed.select("_id", *[F.col(f"_f.{c}").alias(c) for c in FEED_COLUMNS])
+    parsed = docs.select(F.col(id_col).alias("_id"), *from_columns, declared_fields("doc").alias("_f"))
+    return parsed.select("_id", *[F.col(c) if c in from_columns else F.col(f"_f.{c}").alias(c)
+                                  for c in FEED_COLUMNS])
 
 
 def collection_scan(spark: SparkSession, collection: DocumentCollection) -> DataFrame:
