@@ -194,3 +194,27 @@ def test_spread_by_folders_splits_a_hot_folder_and_keeps_rows(spark):
         if r["k"] != "hot":
             cold_tasks.setdefault(r["k"], set()).add(r["p"])
     assert all(len(t) == 1 for t in cold_tasks.values())
+
+
+def test_load_with_json_promotion_and_hashed_feed(spark, staging, tmp_path):
+    import json
+
+    from zoneflow.feeds import TRADES_HASHED, Feed
+
+    feed = Feed(**{**TRADES_HASHED.__dict__, "promote_json": ("Trading_Date", "FromCurrency")})
+    coll = DocumentCollection(str(tmp_path / "raw"))
+    out = stage_to_raw(spark, staging, coll, feed=feed)
+    assert out.count() == 5
+    docs = [json.loads(r["doc"]) for r in coll.docs(spark).collect()]
+    assert all(isinstance(d["Trading_Date"], str) for d in docs if d["Trading_Date"] is not None)
+    assert {d["FromCurrency"] for d in docs} >= {"USD", " usd "}
+
+
+def test_promoted_document_values(spark):
+    import json
+
+    from zoneflow.functions.documents import encode_document
+
+    df = spark.createDataFrame([("20260315", '{"k": 1}', "12 abc", None)], "a string, b string, c string, d string")
+    doc = json.loads(df.select(encode_document(["a", "b", "c", "d"], names={}, promote=["a", "b", "c", "d"])).first()[0])
+    assert doc == {"a": 20260315, "b": {"k": 1}, "c": "12 abc", "d": None}

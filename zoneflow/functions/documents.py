@@ -19,9 +19,9 @@ _FEED_DDL = ddl(FEED_SCHEMA)
 _FEED_AS_TEXT_DDL = ", ".join(f"`{c}` string" for c in FEED_COLUMNS)
 
 
-def declared_fields(doc: Column | str) -> Column:
-    """Struct of the ten feed fields read from a JSON document under the declared schema."""
-    return F.from_json(F.col(doc) if isinstance(doc, str) else doc, _FEED_DDL)
+def declared_fields(doc: Column | str, schema: T.StructType | None = None) -> Column:
+    """Struct of the declared fields (by default the trade feed's ten) read from a JSON document."""
+    return F.from_json(F.col(doc) if isinstance(doc, str) else doc, ddl(schema) if schema is not None else _FEED_DDL)
 
 
 def fields_as_text(doc: Column | str) -> Column:
@@ -29,15 +29,25 @@ def fields_as_text(doc: Column | str) -> Column:
     return F.from_json(F.col(doc) if isinstance(doc, str) else doc, _FEED_AS_TEXT_DDL)
 
 
-def encode_document(columns: list[str] | None = None, names: dict[str, str] | None = None) -> Column:
+def encode_document(columns: list[str] | None = None, names: dict[str, str] | None = None,
+                    promote: list[str] | None = None) -> Column:
     """One JSON object per row with the given columns, nulls written explicitly.
 
     ``names`` renames columns to document field names; by default staged
-    snake_case columns become the feed's field names.
+    snake_case columns become the feed's field names.  String columns named
+    in ``promote`` are stored as JSON values when their text is exactly one
+    strict JSON value (``20260315`` becomes a number, ``{"k": 1}`` an
+    object); other text stays a string.
     """
     cols = columns or FEED_COLUMNS
     names = names if names is not None else STAGED_TO_FEED
-    fields = [F.col(c).alias(names.get(c, c)) for c in cols]
+    promote = promote or []
+    fields = []
+    for c in cols:
+        value = F.col(c)
+        if c in promote:
+            value = F.coalesce(strict_json_value(value), value.cast("variant"))
+        fields.append(value.alias(names.get(c, c)))
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 

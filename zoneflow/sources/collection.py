@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from zoneflow import storage
 from zoneflow.functions.documents import declared_fields
-from zoneflow.schemas import DOC_TABLE_SCHEMA, FEED_COLUMNS, FEED_SCHEMA
+from zoneflow.schemas import DOC_TABLE_SCHEMA, FEED_SCHEMA
 
 _VERSION = re.compile(r"^version-(\d{6})$")
 DOC_COLUMNS = [f.name for f in DOC_TABLE_SCHEMA.fields]
@@ -47,6 +47,7 @@ class DocumentCollection:
     root: str
     partition_by: tuple[str, ...] = field(default_factory=tuple)
     file_format: str = "parquet"
+    schema: T.StructType = FEED_SCHEMA
 
     # -- snapshots -------------------------------------------------------
     def _versions(self, spark: SparkSession) -> list[tuple[int, bool]]:
@@ -72,7 +73,7 @@ class DocumentCollection:
 
     # -- reading ---------------------------------------------------------
     def physical_schema(self) -> T.StructType:
-        parts = [f for f in FEED_SCHEMA.fields if f.name in self.partition_by]
+        parts = [f for f in self.schema.fields if f.name in self.partition_by]
         by_name = {f.name: f for f in parts}
         return T.StructType(DOC_TABLE_SCHEMA.fields + [by_name[c] for c in self.partition_by])
 
@@ -93,7 +94,7 @@ class DocumentCollection:
         written from it), so those fields are read from the folder names: a
         filter on them prunes folders instead of parsing every document.
         """
-        return declared_reading(self.docs(spark), from_columns=self.partition_by)
+        return declared_reading(self.docs(spark), from_columns=self.partition_by, schema=self.schema)
 
     # -- writing ---------------------------------------------------------
     def ensure_snapshot(self, spark: SparkSession) -> str:
@@ -114,7 +115,7 @@ class DocumentCollection:
             return rows
         from zoneflow.operators.sinks import spread_by_folders
 
-        fields = declared_fields("doc")
+        fields = declared_fields("doc", self.schema)
         rows = rows.select(*DOC_COLUMNS, *[fields[c].alias(c) for c in self.partition_by])
         # One writer per folder in general, several for a folder holding a
         # large share of the rows.
@@ -164,16 +165,17 @@ class DocumentCollection:
             storage.write_text_file(spark, f"{path}/_SUCCESS", "")
 
 
-def declared_reading(docs: DataFrame, id_col: str = "doc_id", from_columns: tuple[str, ...] = ()) -> DataFrame:
+def declared_reading(docs: DataFrame, id_col: str = "doc_id", from_columns: tuple[str, ...] = (),
+                     schema: T.StructType = FEED_SCHEMA) -> DataFrame:
     """Read document rows under the declared raw schema: ``_id`` then the ten feed fields.
 
     Each document is parsed once into a struct column; filters on the fields
     then apply to that struct instead of parsing the document again.  Fields
     named in ``from_columns`` are taken from the row's columns of that name.
     """
-    parsed = docs.select(F.col(id_col).alias("_id"), *from_columns, declared_fields("doc").alias("_f"))
+    parsed = docs.select(F.col(id_col).alias("_id"), *from_columns, declared_fields("doc", schema).alias("_f"))
     return parsed.select("_id", *[F.col(c) if c in from_columns else F.col(f"_f.{c}").alias(c)
-                                  for c in FEED_COLUMNS])
+                                  for c in schema.names])
 
 
 def collection_scan(spark: SparkSession, collection: DocumentCollection) -> DataFrame:
