@@ -218,3 +218,30 @@ def test_promoted_document_values(spark):
     df = spark.createDataFrame([("20260315", '{"k": 1}', "12 abc", None)], "a string, b string, c string, d string")
     doc = json.loads(df.select(encode_document(["a", "b", "c", "d"], names={}, promote=["a", "b", "c", "d"])).first()[0])
     assert doc == {"a": 20260315, "b": {"k": 1}, "c": "12 abc", "d": None}
+
+
+def test_replay_resumes_after_a_stop_and_matches_one_run(spark, tmp_path):
+    from zoneflow.plans.upserts import replay_batches
+
+    schema = ("batch_date string, SeqNo int, CustomerId int, FromCurrency string, ToCurrency string, "
+              "FromCurrencyAmount int, ToCurrencyAmount int, Trading_Date string, Trading_Date_YYYY int, "
+              "Trading_Date_MM int, Trading_Date_DD int")
+    rows = [("b1", 1, 1, "USD", "EUR", 1, 1, "d", 2026, 3, 1), ("b1", 2, 1, "USD", "EUR", 1, 1, "d", 2026, 3, 1),
+            ("b1", 3, None, "USD", "EUR", 1, 1, "d", 2026, 3, 2), ("b2", 4, 1, "USD", "EUR", 1, 1, "d", 2026, 3, 1),
+            ("b2", 5, None, "USD", "EUR", 1, 1, "d", 2026, 3, 2), ("b3", 6, 2, "USD", "EUR", 1, 1, "d", None, 3, 2)]
+    batches = spark.createDataFrame(rows, schema)
+
+    def run(root, data):
+        coll = DocumentCollection(str(root / "raw"), partition_by=tuple(DATE_PARTS))
+        out = replay_batches(spark, data, coll, str(root / "progress"), str(root / "work"))
+        return coll, sorted(tuple(r) for r in out.collect())
+
+    coll_a, once = run(tmp_path / "a", batches)
+    assert once == [("b1", 2, 0, 2), ("b2", 2, 2, 2), ("b3", 1, 0, 3)]
+    run(tmp_path / "b", batches.where("batch_date = 'b1'"))
+    coll_b, resumed = run(tmp_path / "b", batches)
+    assert resumed == once
+    def got(c):
+        return sorted((r["SeqNo"], r["CustomerId"]) for r in c.read(spark).collect())
+
+    assert got(coll_a) == got(coll_b) == [(4, 1), (5, None), (6, 2)]
