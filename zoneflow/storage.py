@@ -116,3 +116,16 @@ def fresh_dir(spark: SparkSession, prefix: str) -> str:
     path = f"{scratch_root(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
     mkdirs(spark, path)
     return path
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the session's checkpoint folder when one is named; else return it as is.
+
+    A DataFrame used several times by one plan is otherwise recomputed (and
+    its shuffles repeated) for each use; a reliable checkpoint in the shared
+    folder is computed once and survives the loss of executors.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc._jsc.sc().getCheckpointDir().isDefined():
+        return df.checkpoint(eager=True)
+    return df
