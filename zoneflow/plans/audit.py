@@ -31,7 +31,7 @@ AUDIT_SCHEMA = T.StructType([
 def append_audit(spark: SparkSession, audit_path: str, results: list[LoadResult]) -> None:
     for r in results:
         row = (r.load_id, r.source, r.n_rows, r.n_malformed, r.status, float(r.seconds), r.write_tag, r.started_at)
-        (spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode("overwrite")
+        (spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode("errorifexists")
          .parquet(f"{audit_path.rstrip('/')}/attempt={r.load_id}"))
 
 

@@ -88,7 +88,7 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
 
 def _append_log(spark: SparkSession, log_path: str, row: tuple) -> None:
     """Append one attempt row in its own folder, so concurrent loads never share an output folder."""
-    (spark.createDataFrame([row], LOAD_LOG_SCHEMA).coalesce(1).write.mode("overwrite")
+    (spark.createDataFrame([row], LOAD_LOG_SCHEMA).coalesce(1).write.mode("errorifexists")
      .parquet(f"{log_path.rstrip('/')}/attempt={row[0]}"))
 
 

@@ -103,7 +103,10 @@ class DocumentCollection:
         if path is None:
             path = self._next_path(spark)
             storage.mkdirs(spark, path)
-            storage.write_text_file(spark, f"{path}/_SUCCESS", "")
+            try:
+                storage.write_text_file(spark, f"{path}/_SUCCESS", "")
+            except FileExistsError:
+                pass  # another writer created the same empty snapshot first
         return path
 
     def _layout(self) -> tuple[str, ...]:

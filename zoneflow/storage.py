@@ -59,17 +59,21 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write a hidden sibling, then rename it."""
+    """Create a small text file atomically: write a uniquely named sibling, then rename it.
+
+    An existing file at ``path`` is left as it is and the call fails.
+    """
     fs, p = _fs(spark, path)
+    if fs.exists(p):
+        raise FileExistsError(path)
     tmp = _jvm_path(spark, f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        raise FileExistsError(path)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
@@ -89,13 +93,6 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created itself (never a caller's path)."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def scratch_root(spark: SparkSession) -> str:
     """The shared scratch folder named by the session's ``spark.checkpoint.dir``.
 
