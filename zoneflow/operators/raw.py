@@ -107,3 +107,17 @@ SELECT doc_id, load_id, field, {_KIND} AS kind FROM f
 WHERE v IS NOT NULL AND json_type(v) <> 'NULL'
   AND CASE WHEN is_int THEN NOT (json_type(v) IN ('BIGINT', 'UBIGINT') AND try_cast(v::VARCHAR AS INTEGER) IS NOT NULL)
            ELSE json_type(v) <> 'VARCHAR' END"""
+
+
+def collection_file_layout(docs: DataFrame, folder_cols: list[str]) -> DataFrame:
+    """Per folder of a laid-out collection: files, bytes and documents stored there.
+
+    Reads file names and sizes from each row's file metadata, so it scans no
+    document text; many small files in a folder signal a layout too fine for
+    the data, and a folder far larger than the rest a hot value.
+    """
+    files = docs.select(*folder_cols, F.col("_metadata.file_path").alias("_path"),
+                        F.col("_metadata.file_size").alias("_size"))
+    per_file = files.groupBy(*folder_cols, "_path").agg(F.count(F.lit(1)).alias("_n"), F.max("_size").alias("_size"))
+    return per_file.groupBy(*folder_cols).agg(
+        F.count(F.lit(1)).alias("n_files"), F.sum("_size").alias("n_bytes"), F.sum("_n").alias("n_docs"))
