@@ -19,3 +19,16 @@ def test_write_options_upsert_by_key():
 def test_read_options_with_partitioner():
     opts = read_options("mongodb://host", "db", "c", partitioner="ShardedPartitioner")
     assert opts["partitioner"] == "ShardedPartitioner" and opts["collection"] == "c"
+
+
+def test_stage_to_mongodb_needs_the_connector(spark, tmp_path):
+    import pytest
+
+    from zoneflow.plans.staging_to_raw import stage_to_mongodb
+
+    d = tmp_path / "2026-03-02"
+    d.mkdir()
+    (d / "f.csv").write_text("1,11,USD,EUR,1,1,2026-03-02,2026,3,2\n", encoding="utf-8")
+    # A made-up connection string; no server is contacted because the connector is absent.
+    with pytest.raises(Exception, match="(?i)mongodb|data_source_not_found|failed to find"):
+        stage_to_mongodb(spark, str(tmp_path), "mongodb://host:27017", "db", "trade_feeds")
