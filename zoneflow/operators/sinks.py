@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def spread_by_folders(df: DataFrame, cols: list[str], tasks: int | None = None) -> DataFrame:
+def spread_by_folders(df: DataFrame, cols: list[str], tasks: int | None = None,
+                      rows_per_task: int = 5_000_000) -> DataFrame:
     """Distribute rows for a write laid out in folders by ``cols``.
 
     Rows are hash-partitioned on the folder columns into ``tasks`` writers
-    (default: the session's parallelism), so each folder gets one file and all
-    writers work at once, however small the data.  A folder holding more than
+    (default: enough for ``rows_per_task`` rows each, and at least the
+    session's parallelism), so each folder gets one file and all writers
+    work at once, however small or large the data.  A folder holding more than
     a writer's fair share of the rows is split over several writers in
     proportion to its size: folder sizes are counted first (a grouped count
     on the folder columns alone), and only folders above a quarter of a fair
@@ -23,9 +25,9 @@ def spread_by_folders(df: DataFrame, cols: list[str], tasks: int | None = None)
     them, so the list broadcast back to the write is bounded.
     """
     spark = df.sparkSession
-    n = tasks or spark.sparkContext.defaultParallelism
     counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
     total = counts.agg(F.sum("_rows")).first()[0] or 0
+    n = tasks or max(spark.sparkContext.defaultParallelism, math.ceil(total / rows_per_task))
     fair = max(1, math.ceil(total / n))
     hot = counts.where(F.col("_rows") > fair / 4).collect() if total else []
     salted = df
