@@ -37,7 +37,7 @@ LOAD_LOG_SCHEMA = T.StructType([
 
 
 def resume_unloaded_files(spark: SparkSession, lines: DataFrame, log: DataFrame, collection: DocumentCollection,
-                          log_path: str, parallel: int = 4) -> DataFrame:
+                          log_path: str, parallel: int = 8) -> DataFrame:
     """Load every staged file whose latest attempt did not succeed; return the rows this run loaded.
 
     ``lines`` are staged rows (``batch_date``, ``file_name`` and the typed
