@@ -12,8 +12,12 @@ from zoneflow.sqlref import DECLARED_DOCS, FEED_DAY
 
 
 def raw_duplicate_documents(docs: DataFrame) -> DataFrame:
-    """Groups of two or more documents equal as JSON values (key order and white space ignored)."""
-    keyed = docs.select(canonical_json("doc").alias("_canon"), "doc_id", "load_id")
+    """Groups of two or more documents equal as JSON values (key order and white space ignored).
+
+    Documents are grouped by the SHA-256 digest of their canonical text, so
+    the shuffle carries a fixed 32 bytes per document instead of its text.
+    """
+    keyed = docs.select(F.unhex(F.sha2(canonical_json("doc"), 256)).alias("_canon"), "doc_id", "load_id")
     return (keyed.groupBy("_canon")
             .agg(F.min("doc_id").alias("first_doc_id"), F.count(F.lit(1)).alias("n_docs"),
                  F.count_distinct("load_id").alias("n_loads"))
