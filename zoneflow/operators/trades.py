@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.functions.codes import currency_code, staged_trade_day
-from zoneflow.storage import cut_lineage
+from zoneflow.storage import stored
 from zoneflow.operators.quantiles import lower_median
 from zoneflow.schemas import STAGED_LINE_COLUMNS
 from zoneflow.sqlref import TRADES_CTE
@@ -72,7 +72,7 @@ def rate_outliers(lines: DataFrame, factor: float = 10.0) -> DataFrame:
     """Trades whose rate is more than ``factor`` times off the lower median rate of their pair that day."""
     keys = ["trade_day", "from_code", "to_code"]
     # The trades feed three branches (bracket, counts, flagging): compute them once.
-    rated = cut_lineage(_with_rate(trades(lines)).select(
+    rated = stored(_with_rate(trades(lines)).select(
         "customer_id", *keys, "from_currency_amount", "to_currency_amount", "rate"))
     medians = lower_median(rated, keys, "rate", "median_rate").select(*keys, "median_rate")
     flagged = rated.join(medians, keys).where(

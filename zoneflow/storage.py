@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -115,14 +115,13 @@ def fresh_dir(spark: SparkSession, prefix: str) -> str:
     return path
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the session's checkpoint folder when one is named; else return it as is.
+def stored(df: DataFrame, prefix: str = "stored") -> DataFrame:
+    """Write ``df`` once as Parquet in a fresh scratch folder and read it from there.
 
-    A DataFrame used several times by one plan is otherwise recomputed (and
-    its shuffles repeated) for each use; a reliable checkpoint in the shared
-    folder is computed once and survives the loss of executors.
+    For rows that several jobs or several branches of one plan need: they are
+    computed once, later reads take only the columns they use, and the files
+    survive the loss of executors.
     """
-    sc = df.sparkSession.sparkContext
-    if sc._jsc.sc().getCheckpointDir().isDefined():
-        return df.checkpoint(eager=True)
-    return df
+    path = fresh_dir(df.sparkSession, prefix) + "/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
