@@ -12,15 +12,14 @@ import re
 from array import array
 from functools import lru_cache
 
-import numpy as np
-
 _KNOWN_PIECES, _KNOWN_WORDS = 500_000, 1_000_000
 _SPACE = r"\t-\r \x85\xa0  -     　"
 #: White space that may join with its neighbours into one token.
 _RUNS = re.compile(rf"[{_SPACE}]{{2}}|[\t\x0b-\r\x85\xa0  -     　]")
 _PIECE = re.compile(rf"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: A plain word and the punctuation after it, which these tokenizers encode apart.
-_WORD = re.compile(r"([ \n]?)([A-Za-z]+)([.,;:!?#*$%&|<>)\]]*)")
+_LETTERS = "".join(chr(c) for c in range(0x41, 0x100) if chr(c).isalpha() and c not in (0xAA, 0xB5, 0xBA))
+_WORD = re.compile(rf"([ \n]?)([{_LETTERS}]+)([.,;:!?#*$%&|<>)\]]*)")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -39,19 +38,23 @@ class Codec:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self._tokenizer = Tokenizer.from_file(path)
         self._spaced = self._ids([" a"]) != self._ids(["a"])
         self._folds = self._ids(["A"]) == self._ids(["a"])
+        written = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._written = {ord(c): written(c)[0][0] for c in _LETTERS + " "}  # as the model spells their bytes
         self._pieces: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
     def _split(self, text: str) -> list[str]:
         if not self._spaced:
+            text = text.lower() if self._folds and text.isascii() else text
             return text.replace("\n", " ").split(" ")
         if _RUNS.search(text):
             return _PIECE.findall(text)
@@ -64,24 +67,33 @@ class Codec:
             self._pieces.clear()
         if len(self._words) > _KNOWN_WORDS:
             self._words.clear()
-        parts, plain = {}, set()
-        for piece in pieces - self._pieces.keys():
+        # Parallel lists rather than tuples: the garbage collector need not follow a million of them.
+        names, leads, cores, tails = [], [], [], []
+        plain, other = set(), set()
+        for piece in pieces.difference(self._pieces):
             m = _WORD.fullmatch(piece)
-            if not m:
-                parts[piece] = (piece,)
-                continue
-            word = m[2].lower() if self._folds else m[2]
-            word = " " + word if self._spaced and m[1] == " " else word
-            plain.add(word)
-            parts[piece] = (m[1] if m[1] == "\n" else "", word, m[3])
-        plain -= self._words.keys()
-        other = list({x for p in parts.values() for x in p} - self._words.keys() - plain)
-        self._words.update(zip(other, self._ids(other)))
-        # A word of plain letters is one unit of the byte-pair model, which is asked directly: half the time.
-        tokenize = self._tokenizer.model.tokenize
-        self._words.update((x, array("I", [t.id for t in tokenize(x.replace(" ", "Ġ"))]).tobytes()) for x in plain)
+            if m:
+                lead, core, tail = m.groups()
+                core = core.lower() if self._folds else core
+                if lead == " " and self._spaced:
+                    lead, core = "", " " + core
+                plain.add(core)
+            else:
+                lead, core, tail = "", piece, ""
+                other.add(core)
+            names.append(piece)
+            leads.append(lead)
+            cores.append(core)
+            tails.append(tail)
         words = self._words
-        self._pieces.update((k, b"".join([words[x] for x in p])) for k, p in parts.items())
+        other = list(other.union(leads, tails).difference(words))
+        words.update(zip(other, self._ids(other)))
+        # A word of Latin letters is one unit of the byte-pair model, which is asked directly: half the time.
+        tokenize = self._tokenizer.model.tokenize
+        for core in plain.difference(words):
+            words[core] = array("I", [t.id for t in tokenize(core.translate(self._written))]).tobytes()
+        self._pieces.update((name, words[lead] + words[core] + words[tail])
+                            for name, lead, core, tail in zip(names, leads, cores, tails))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; none for a null text."""
