@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,21 @@ HELD_OUT, TUNING, REST = 0, 1, 2  # what a block's documents serve for
 _STEPS = 4  # steps per factor of two in which estimates are told apart while weights are learned
 
 
+def pack(values: np.ndarray, ascending: bool = False) -> bytes:
+    """Compress whole numbers with equal bytes side by side; ascending ones as their differences."""
+    if ascending:
+        values = np.diff(values, prepend=values.dtype.type(0))
+    return zstandard.ZstdCompressor(1).compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+                                                if len(values) else b"")
+
+
+def unpack(packed: bytes, kind, ascending: bool = False) -> np.ndarray:
+    raw = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
+    size = np.dtype(kind).itemsize
+    values = np.ascontiguousarray(raw.reshape(size, -1).T).view(kind).ravel()
+    return np.cumsum(values, dtype=kind) if ascending else values
+
+
 def _encode(docs: DataFrame, order: int, block_tokens: int) -> DataFrame:
     """Blocks of documents of one part: keys, sizes, distinct words and each token's place among them."""
     kind = docs.schema["key"].dataType.simpleString()
@@ -48,8 +64,9 @@ def _encode(docs: DataFrame, order: int, block_tokens: int) -> DataFrame:
             words, tokens = np.unique(np.concatenate(rows), return_inverse=True)
             return pa.RecordBatch.from_arrays([
                 pa.array([number - 1], pa.int64()), pa.array([part], pa.int32()), pa.array([keys], pa.list_(key_type)),
-                *[pa.array([x.tobytes()], pa.binary()) for x in (
-                    np.array([len(x) - order + 1 for x in rows], np.int64), words, tokens.astype(np.uint32))]],
+                *[pa.array([x], pa.binary()) for x in (
+                    pack(np.array([len(x) - order + 1 for x in rows], np.int64)), pack(words, True),
+                    pack(tokens.astype(np.uint32)))]],
                 ["block", "part", "keys", "sizes", "words", "tokens"])
 
         for batch in batches:
@@ -70,13 +87,9 @@ def _encode(docs: DataFrame, order: int, block_tokens: int) -> DataFrame:
     return docs.mapInArrow(blocks, schema)
 
 
-def _array(row: dict, name: str, kind) -> np.ndarray:
-    return np.frombuffer(row[name], kind)
-
-
 def _grams(row: dict, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """Which tokens are scored (not the padding), and the hashes of the n-grams that end at each token."""
-    tokens = _array(row, "words", np.uint64)[_array(row, "tokens", np.uint32)]
+    tokens = unpack(row["words"], np.uint64, True)[unpack(row["tokens"], np.uint32)]
     found = [mix(tokens + np.uint64(1))]
     for n in range(2, order + 1):
         shorter = np.concatenate([found[0][:1], found[-1][:-1]])
@@ -97,7 +110,7 @@ def _ask(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
                     uses = uses.astype(np.uint32)
                     yield pa.RecordBatch.from_pylist([
                         {"bucket": i, "block": row["block"], "part": row["part"], "n": n,
-                         "grams": keys[a:b].tobytes(), "uses": uses[a:b].tobytes()}
+                         "grams": pack(keys[a:b], True), "uses": pack(uses[a:b])}
                         for i, (a, b) in enumerate(zip(cuts, cuts[1:]))], asked)
 
     asked = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("part", pa.int32()), ("n", pa.int32()),
@@ -118,19 +131,19 @@ def _answer(asked: DataFrame) -> DataFrame:
         rows = table.to_pylist()
         for n in sorted({r["n"] for r in rows}):
             own = [r for r in rows if r["n"] == n]
-            ends = np.cumsum([len(r["grams"]) // 8 for r in own])
-            keys, at = np.unique(np.concatenate([_array(r, "grams", np.uint64) for r in own]), return_inverse=True)
+            grams = [unpack(r["grams"], np.uint64, True) for r in own]
+            ends = np.cumsum([len(x) for x in grams])
+            places = list(zip(own, ends - [len(x) for x in grams], ends))
+            keys, at = np.unique(np.concatenate(grams), return_inverse=True)
             totals = {part: np.zeros(len(keys), np.int64) for part in (HELD_OUT, TUNING, REST)}
-            for r, end in zip(own, ends):
-                uses = _array(r, "uses", np.uint32)
-                totals[r["part"]][at[end - len(uses):end]] += uses  # a block names an n-gram once
+            for r, a, b in places:
+                totals[r["part"]][at[a:b]] += unpack(r["uses"], np.uint32)  # a block names an n-gram once
             counts = totals[TUNING] + totals[REST]
             known, uses = int((counts > 0).sum()), int(counts.sum())
-            for r, end in zip(own, ends):
-                mine = at[end - len(r["grams"]) // 8:end]
+            for r, a, b in places:
                 out.append({"block": r["block"], "n": n, "bucket": r["bucket"], "known": known, "uses": uses,
-                            "counts": counts[mine].astype(np.uint32).tobytes(),
-                            "deleted": totals[REST][mine].astype(np.uint32).tobytes() if r["part"] == TUNING else b""})
+                            "counts": pack(counts[at[a:b]].astype(np.uint32)),
+                            "deleted": pack(totals[REST][at[a:b]].astype(np.uint32)) if r["part"] == TUNING else None})
                 known = uses = 0
         return pa.Table.from_pylist(out, pa.schema([
             ("block", pa.int64()), ("n", pa.int32()), ("bucket", pa.int32()), ("known", pa.int64()),
@@ -151,7 +164,7 @@ def _estimates(row: dict, order: int, total: int) -> tuple[np.ndarray, np.ndarra
     answers = sorted(row["answers"], key=lambda x: (x["n"], x["bucket"]))
     before, found = None, []
     for n, own in enumerate(grams, 1):
-        counts = np.frombuffer(b"".join([x["counts"] for x in answers if x["n"] == n]), np.uint32)
+        counts = np.concatenate([unpack(x["counts"], np.uint32) for x in answers if x["n"] == n])
         counts = counts[np.unique(own, return_inverse=True)[1]].astype(np.float64)
         if n == 1:
             single, context = counts, np.zeros(len(counts))
@@ -182,7 +195,7 @@ def _mixture(grid: list[tuple], order: int, vocabulary: int, rounds: int = 60) -
 
 
 def score_texts(docs: DataFrame, part, key: str = "doc_id", text: str = "text", order: int = 2,
-                block_tokens: int = 4 << 20) -> DataFrame:
+                block_tokens: int = 2 << 20) -> DataFrame:
     """One row per document: its key, ``part``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
 
     ``part`` is a column with ``HELD_OUT``, ``TUNING`` or ``REST``; the model
@@ -228,7 +241,7 @@ def score_texts(docs: DataFrame, part, key: str = "doc_id", text: str = "text",
                 for n, x in enumerate(found, 1):
                     chance += mixed[:, n] * x
                 base = np.log10((count + 0.1) / (total + 0.1 * (vocabulary + 1)))
-                sizes = _array(row, "sizes", np.int64)
+                sizes = unpack(row["sizes"], np.int64)
                 starts = np.cumsum(sizes) - sizes
                 sums = [np.add.reduceat(x, starts) for x in ((count > 0).astype(np.int64), base, np.log10(chance))]
                 yield pa.RecordBatch.from_arrays(
