@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.llm.words import ALPHANUMERIC, ngrams, texts, word_hashes
+from zoneflow.llm.words import ALPHANUMERIC, mix, ngrams, texts, word_hashes
 from zoneflow.tables import read_table
 
 _GRAM = 5
@@ -37,6 +37,11 @@ def _fingerprints(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarra
     return at, grams[at]
 
 
+def _whole(words: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of runs that stand for a whole short item, unlike those of runs within a window."""
+    return mix(ngrams(words, n) + np.uint64(1))
+
+
 def _context(words: np.ndarray, at: int, window: int) -> list[int]:
     """Hashes of the words that can lie in one window with the run at ``at``; 0 beyond the text's ends."""
     reach = window - _GRAM
@@ -71,7 +76,7 @@ def benchmark_fingerprints(items: DataFrame, key: str, text: str, window: int) -
                     found += [(i, window, p, a, _context(words, a, window))
                               for a, p in zip(at.tolist(), prints.view(np.int64).tolist())]
                 elif len(words):
-                    whole = int(ngrams(words, len(words)).view(np.int64)[0])
+                    whole = int(_whole(words, len(words)).view(np.int64)[0])
                     found.append((i, len(words), whole, 0, []))
             yield _rows(keys, found, "size")
 
@@ -120,7 +125,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
                 found += [(i, 0, p, a, _context(words, a, window))
                           for a, p in zip(at[known].tolist(), prints[known].view(np.int64).tolist())]
                 for n in short:
-                    grams = ngrams(words, n)
+                    grams = _whole(words, n)
                     at = np.flatnonzero(present[grams & low])
                     found += [(i, 0, p, a, []) for a, p in zip(at.tolist(), grams[at].view(np.int64).tolist())]
             yield _rows(keys, found, "n_words")

@@ -87,6 +87,12 @@ def _encode(docs: DataFrame, order: int, block_tokens: int) -> DataFrame:
     return docs.mapInArrow(blocks, schema)
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Rows one at a time, as each holds a whole block."""
+    for i in range(len(batch)):
+        yield batch.slice(i, 1).to_pylist()[0]
+
+
 def _grams(row: dict, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """Which tokens are scored (not the padding), and the hashes of the n-grams that end at each token."""
     tokens = unpack(row["words"], np.uint64, True)[unpack(row["tokens"], np.uint32)]
@@ -103,7 +109,7 @@ def _ask(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 for n, grams in enumerate(_grams(row, order)[1], 1):
                     keys, uses = np.unique(grams, return_counts=True)
                     cuts = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
@@ -195,7 +201,7 @@ def _mixture(grid: list[tuple], order: int, vocabulary: int, rounds: int = 60) -
 
 
 def score_texts(docs: DataFrame, part, key: str = "doc_id", text: str = "text", order: int = 2,
-                block_tokens: int = 2 << 20) -> DataFrame:
+                block_tokens: int = 1 << 20) -> DataFrame:
     """One row per document: its key, ``part``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
 
     ``part`` is a column with ``HELD_OUT``, ``TUNING`` or ``REST``; the model
@@ -216,7 +222,7 @@ def score_texts(docs: DataFrame, part, key: str = "doc_id", text: str = "text",
 
     def classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 _, size, found = _estimates(row, order, total)
                 steps = [np.where(x > 0, np.round(_STEPS * np.log2(np.maximum(x, 1e-300))), 1).clip(-60 * _STEPS, 1)
                          for x in found]
@@ -234,7 +240,7 @@ def score_texts(docs: DataFrame, part, key: str = "doc_id", text: str = "text",
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             key_type = batch.schema.field("keys").type.value_type
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 count, size, found = _estimates(row, order, total)
                 mixed = weights[size]
                 chance = mixed[:, 0] / (vocabulary + 1)
