@@ -17,11 +17,12 @@ def strip_space(col: Column | str) -> Column:
 def currency_code(col: Column | str) -> Column:
     """Cleaned ISO-style currency code, or null.
 
-    The raw value is stripped of surrounding white space and upper-cased; it
-    is a code only if it is then exactly three ASCII letters A-Z.
+    The raw value is stripped of surrounding white space; it is a code only if
+    exactly three ASCII letters are left, which are upper-cased.  Letters whose
+    upper case is ASCII but that are not, such as the long s, make no code.
     """
-    cleaned = F.upper(strip_space(col))
-    return F.when(cleaned.rlike("^[A-Z]{3}$"), cleaned)
+    stripped = strip_space(col)
+    return F.when(stripped.rlike(r"\A[A-Za-z]{3}\z"), F.upper(stripped))
 
 
 def parts_date(year: Column | str, month: Column | str, day: Column | str) -> Column:

@@ -36,18 +36,24 @@ def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
 
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when the folder, searched recursively, holds a file that is not hidden."""
+    """True when the folder, searched recursively, holds a file that is not hidden or in a hidden folder."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return False
+    root = fs.makeQualified(p).toString()
     it = fs.listFiles(p, True)
     while it.hasNext():
-        name = it.next().getPath().getName()
-        if not name.startswith((".", "_")):
+        below = it.next().getPath().toString()[len(root):].strip("/").split("/")
+        if not any(_hidden(name) for name in below):
             return True
     return False
 
 
+def _hidden(name: str) -> bool:
+    """Names that Spark's readers pass over: work folders and markers, but not ``_column=value`` folders."""
+    return name.startswith(".") or name.startswith("_") and "=" not in name
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
