@@ -122,3 +122,19 @@ def test_operation_tag(spark):
     df = spark.sql("SELECT TIMESTAMP_NTZ'2026-05-12 13:04:05.7' AS t")
     r = df.select(operation_tag("write", "t").alias("w"), operation_tag("read", "t").alias("r")).first()
     assert r["w"] == "Comment 05/12/2026, 13:04:05" and r["r"] == "Comment READ 05/12/2026, 13:04:05"
+
+
+def test_currency_codes_are_ascii_letters_only(spark):
+    from zoneflow.functions.codes import currency_code
+
+    raw = [" usd\t", "u\u017fd", "USD\u2028", "US", "USDX", None]
+    rows = spark.createDataFrame([(x,) for x in raw], "c string").select(currency_code("c")).collect()
+    assert [r[0] for r in rows] == ["USD", None, None, None, None, None]
+
+
+def test_fields_are_counted_as_the_reader_splits_them(spark):
+    from zoneflow.functions.feedline import parse_feed_lines
+
+    lines = ['1,2,U"S"D,E"U"R,x,5,2026-03-01,2026,3,1', "1,2,USD", '1,2,"U,D",EUR,4,5,2026-03-01,2026,3,1']
+    rows = parse_feed_lines(spark.createDataFrame([(x,) for x in lines], "line string"), keep=["line"]).collect()
+    assert {r.line: r.reason for r in rows} == dict(zip(lines, ["integer", "field_count", None]))

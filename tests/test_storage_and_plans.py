@@ -13,7 +13,7 @@ from zoneflow.operators.loading import load_rows
 from zoneflow.plans.audit import read_audit
 from zoneflow.plans.staging_to_raw import load_files_audited, run_named_etl, stage_to_raw
 from zoneflow.plans.upserts import partition_report, upsert_collection, upsert_touched_partitions
-from zoneflow.schemas import DATE_PARTS, FEED_COLUMNS, RAW_COLUMNS
+from zoneflow.schemas import DATE_PARTS, DOC_TABLE_SCHEMA, FEED_COLUMNS, RAW_COLUMNS
 from zoneflow.sources.collection import DocumentCollection, range_clustered_write, range_split_scan
 from zoneflow.sources.staging import csv_permissive, csv_scan, staging_batch
 
@@ -245,3 +245,44 @@ def test_replay_resumes_after_a_stop_and_matches_one_run(spark, tmp_path):
         return sorted((r["SeqNo"], r["CustomerId"]) for r in c.read(spark).collect())
 
     assert got(coll_a) == got(coll_b) == [(4, 1), (5, None), (6, 2)]
+
+    # Stopped between the upsert of b2 and its marker: the counts stay those taken before it.
+    (tmp_path / "b" / "progress" / "_completed-b2").unlink()
+    coll_b, repeated = run(tmp_path / "b", batches)
+    assert repeated == once and got(coll_b) == got(coll_a)
+
+
+def test_loads_and_rewrites_at_the_same_time_lose_nothing(spark, tmp_path, monkeypatch):
+    coll = DocumentCollection(str(tmp_path / "raw"))
+
+    def load(name):
+        return spark.createDataFrame([(name, name, None, "{}")], DOC_TABLE_SCHEMA)
+
+    coll.append(spark, load("a"), "a")
+    prepare = DocumentCollection._prepare
+
+    def with_a_load_between(self, docs):
+        self.append(spark, load("b"), "b")
+        return prepare(self, docs)
+
+    monkeypatch.setattr(DocumentCollection, "_prepare", with_a_load_between)
+    with pytest.raises(RuntimeError, match="changed while it was rewritten"):
+        coll.replace(spark, coll.docs(spark))
+    monkeypatch.undo()
+    assert {r.doc_id for r in coll.docs(spark).collect()} == {"a", "b"}
+    old = coll.current_path(spark)
+    coll.replace(spark, coll.docs(spark))
+    monkeypatch.setattr(DocumentCollection, "ensure_snapshot", lambda self, spark: old)  # began before the rewrite
+    coll.append(spark, load("c"), "c")
+    assert {r.doc_id for r in coll.docs(spark).collect()} == {"a", "b", "c"}
+
+
+def test_files_in_work_folders_are_no_data(spark, tmp_path):
+    from zoneflow.storage import has_data_files
+
+    part = tmp_path / "_temporary" / "0" / "part-0.csv"
+    part.parent.mkdir(parents=True)
+    part.write_text("1")
+    assert not has_data_files(spark, str(tmp_path))
+    (tmp_path / "part-0.csv").write_text("1")
+    assert has_data_files(spark, str(tmp_path))

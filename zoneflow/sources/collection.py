@@ -136,17 +136,29 @@ class DocumentCollection:
         load again (a replayed stream batch) leaves one copy.
         """
         path = self.ensure_snapshot(spark)
-        if not self.partition_by and load_id is not None:
-            rows = docs.select(*[c for c in DOC_COLUMNS if c != "load_id"])
-            mode = "overwrite" if replay else "errorifexists"
-            rows.write.mode(mode).format(self.file_format).save(f"{path}/load_id={load_id}")
+        if self.partition_by or load_id is None:
+            self._writer(self._prepare(docs), "append").save(path)
             return
-        self._writer(self._prepare(docs), "append").save(path)
+        rows = docs.select(*[c for c in DOC_COLUMNS if c != "load_id"])
+        mode = "overwrite" if replay else "errorifexists"
+        while path is not None:
+            rows.write.mode(mode).format(self.file_format).save(f"{path}/load_id={load_id}")
+            current = self.current_path(spark)
+            path = None if current == path else current  # a rewrite took over meanwhile: join it
 
     def replace(self, spark: SparkSession, docs: DataFrame) -> str:
-        """Write ``docs`` as the next snapshot; it becomes current only if the write commits."""
+        """Write ``docs`` as the next snapshot; it becomes current only if the write commits.
+
+        Fails, leaving the collection as it was, if a load was added or another
+        rewrite finished meanwhile: ``docs`` would lack its documents.
+        """
+        read = self.current_path(spark)
+        loads = storage.list_dir(spark, read) if read else []
         path = self._next_path(spark)
-        self._writer(self._prepare(docs), "errorifexists").save(path)
+        (self._writer(self._prepare(docs), "errorifexists")
+         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(path))
+        if self.current_path(spark) != read or read and sorted(storage.list_dir(spark, read)) != sorted(loads):
+            raise RuntimeError(f"{self.root} changed while it was rewritten; run the rewrite again")
         if not storage.exists(spark, f"{path}/_SUCCESS"):
             storage.write_text_file(spark, f"{path}/_SUCCESS", "")
         return path
