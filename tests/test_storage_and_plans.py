@@ -175,25 +175,104 @@ def test_resume_loads_only_files_not_done_and_nothing_twice(spark, tmp_path):
     second = resume_unloaded_files(spark, lines, read_log(spark, log_path), coll, log_path)
     assert second.count() == 0 and coll.read(spark).count() == 3
     assert read_log(spark, log_path).count() == 6
+    attempts = {r["file_name"]: (r["batch_date"], r["status"], r["n_rows"])
+                for r in read_log(spark, log_path).where("load_id not like 'l_'").collect()}
+    assert attempts == {"f_failed": ("b1", 100, 2), "f_never": ("b2", 100, 1)}
+
+    log_path = str(tmp_path / "failing")
+    broken = lines.withColumn("seq_no", F.raise_error(F.lit("made-up failure for the test")).cast("int"))
+    with pytest.raises(Exception, match="made-up failure"):
+        resume_unloaded_files(spark, broken, spark.createDataFrame([], LOAD_LOG_SCHEMA), coll, log_path)
+    assert [r["status"] for r in read_log(spark, log_path).collect()] == [101] * 4
+    assert coll.read(spark).count() == 3
+
+
+def _files_by_folder(root):
+    return {os.path.basename(d): sum(f.endswith(".parquet") for f in files) for d, _, files in os.walk(root)
+            if any(f.endswith(".parquet") for f in files)}
+
+
+def test_folder_writes_give_each_folder_one_file_but_split_a_large_one(spark, tmp_path):
+    from zoneflow.operators.sinks import folder_counts, partitioned_sink
+
+    key = F.when(F.col("id") % 10 > 0, "hot").when(F.col("id") % 100 > 0, F.concat(F.lit("c"), F.col("id") % 7))
+    df = spark.range(0, 40000, 1, 8).select(key.alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    partitioned_sink(df, str(tmp_path / "small"), ["k"])
+    files = _files_by_folder(tmp_path / "small")
+    assert len(files) == 9 and set(files.values()) == {1}
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "300k")
+    try:
+        partitioned_sink(df, str(tmp_path / "large"), ["k"])
+    finally:
+        spark.conf.set(size, before)
+    assert _files_by_folder(tmp_path / "large")["k=hot"] > 1
+    want = {r["k"]: r["count"] for r in df.groupBy("k").count().collect()}
+    assert {r["k"]: r["n_rows"] for r in folder_counts(spark, str(tmp_path / "large"), ["k"]).collect()} == want
+
+
+def test_an_upsert_leaves_no_more_files_than_loads(spark, tmp_path):
+    coll = DocumentCollection(str(tmp_path / "raw"))
+    for load in ("a", "b", "c"):
+        docs = spark.range(0, 800, 1, 8).select(
+            F.concat(F.lit(load), "id").alias("doc_id"), F.lit(load).alias("load_id"),
+            F.lit(None).cast("timestamp").alias("loaded_at"), F.lit('{"CustomerId": 1}').alias("doc"))
+        coll.append(spark, docs, load)
+    coll.replace(spark, coll.docs(spark))
+    assert sum(_files_by_folder(coll.current_path(spark)).values()) == 3
+    assert coll.docs(spark).count() == 2400
+
+
+def test_a_staged_load_moves_no_rows(spark, staging):
+    from zoneflow.operators.loading import to_documents
+    from zoneflow.plans.staging_to_raw import read_staged
 
+    docs = to_documents(read_staged(spark, staging, load_id="L"), "L", carry=["corrupt_record"], id_col="_id")
+    assert "Exchange" not in docs._jdf.queryExecution().executedPlan().toString()
+    ids = [r["doc_id"] for r in docs.collect()]
+    assert len(set(ids)) == 7 and ids == [r["doc_id"] for r in docs.collect()]
 
-def test_spread_by_folders_splits_a_hot_folder_and_keeps_rows(spark):
-    from collections import Counter
 
-    from zoneflow.operators.sinks import spread_by_folders
+def test_a_stopped_swap_of_days_is_completed_by_the_next_upsert(spark, tmp_path, monkeypatch):
+    import shutil
 
-    rows = [("hot", i) for i in range(900)] + [(f"c{i % 50}", i) for i in range(100)] + [(None, 1)]
-    df = spark.createDataFrame(rows, "k string, v int")
-    out = spread_by_folders(df, ["k"], tasks=4).withColumn("p", F.spark_partition_id())
-    got = out.collect()
-    assert Counter((r["k"], r["v"]) for r in got) == Counter(rows)
-    hot_tasks = {r["p"] for r in got if r["k"] == "hot"}
-    assert len(hot_tasks) >= 2
-    cold_tasks = {}
-    for r in got:
-        if r["k"] != "hot":
-            cold_tasks.setdefault(r["k"], set()).add(r["p"])
-    assert all(len(t) == 1 for t in cold_tasks.values())
+    from zoneflow.plans.upserts import _in_folders
+
+    coll = DocumentCollection(str(tmp_path / "raw"), partition_by=tuple(DATE_PARTS))
+    day = '"Trading_Date_YYYY": 2026, "Trading_Date_MM": 3, "Trading_Date_DD"'
+    coll.replace(spark, spark.createDataFrame(
+        [("a", "L", None, f'{{"CustomerId": 1, {day}: 1}}'), ("b", "L", None, f'{{"CustomerId": 2, {day}: 2}}'),
+         ("c", "L", None, '{"CustomerId": 3}')], DOC_TABLE_SCHEMA))
+
+    def incoming(day):
+        row = spark.createDataFrame([("b", 9, 7, 2026, 3, day)], "batch_date string, SeqNo int, CustomerId int, "
+                                    "Trading_Date_YYYY int, Trading_Date_MM int, Trading_Date_DD int")
+        return row.select("batch_date", *[F.col(c) if c in row.columns else F.lit(None).alias(c) for c in FEED_COLUMNS])
+
+    def stopped(self, spark, docs):
+        path = os.path.join(self.current_path(spark), "Trading_Date_YYYY=2026", "Trading_Date_MM=3")
+        shutil.rmtree(os.path.join(path, "Trading_Date_DD=1"))
+        raise OSError("made-up stop for the test")
+
+    monkeypatch.setattr(DocumentCollection, "overwrite_partitions", stopped)
+    with pytest.raises(OSError):
+        upsert_touched_partitions(spark, coll, incoming(1), str(tmp_path / "work"))
+    monkeypatch.undo()
+    upsert_touched_partitions(spark, coll, incoming(2), str(tmp_path / "work"))
+    assert sorted((r["Trading_Date_DD"] or 0, r["CustomerId"]) for r in coll.read(spark).collect()) == [
+        (0, 3), (1, 1), (1, 7), (2, 2), (2, 7)]
+
+    width = "spark.sql.maxMetadataStringLength"
+    before = spark.conf.get(width)
+    spark.conf.set(width, "2000")
+    try:
+        some = _in_folders(coll.docs(spark), DATE_PARTS, [(2026, 3, 1), (None, None, None)])
+        plan = some._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(width, before)
+    assert re.search(r"PartitionFilters: \[[^\]]*2026/3/1", plan)
+    assert sorted(r["Trading_Date_DD"] or 0 for r in some.collect()) == [0, 1, 1]
 
 
 def test_load_with_json_promotion_and_hashed_feed(spark, staging, tmp_path):

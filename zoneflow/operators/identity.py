@@ -27,6 +27,17 @@ def document_id(load_id: Column, content: Column, copy_no: Column) -> Column:
     return F.substring(F.sha2(F.concat_ws(":", load_id, content, copy_no.cast("string")), 256), 1, ID_HEX_DIGITS)
 
 
+def with_scan_ids(scan: DataFrame, load_id: str, id_col: str = "_id") -> DataFrame:
+    """Return the rows of a file scan with a unique ``id_col`` first, made from each row's place in the scan.
+
+    Needs no shuffle.  The splits of a scan are fixed when it is planned, so a
+    task that runs again gives its rows the same ids.  Apply it to the scan
+    itself, before rows are moved.
+    """
+    place = F.monotonically_increasing_id()
+    return scan.select(document_id(F.lit(load_id), F.lit("row"), place).alias(id_col), *scan.columns)
+
+
 def with_document_ids(df: DataFrame, load_id: str | Column, id_col: str = "_id",
                       chunk: int = 1_000_000, spread: int | None = None) -> DataFrame:
     """Return ``df``'s rows (same multiset) with a unique, repeatable ``id_col`` first.

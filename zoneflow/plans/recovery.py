@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zoneflow.functions.documents import declared_fields
+from zoneflow import storage
+from zoneflow.functions.documents import declared_fields, encode_document
 from zoneflow.functions.feedline import parse_feed_lines
+from zoneflow.operators.identity import with_document_ids
 from zoneflow.operators.loading import load_rows, new_load_id, staged_as_feed
 from zoneflow.operators.loadlog import files_to_load
 from zoneflow.schemas import FEED_COLUMNS, STATUS_FAILURE, STATUS_INVALID_DATA, STATUS_SUCCESS
@@ -37,59 +39,49 @@ LOAD_LOG_SCHEMA = T.StructType([
 
 
 def resume_unloaded_files(spark: SparkSession, lines: DataFrame, log: DataFrame, collection: DocumentCollection,
-                          log_path: str, parallel: int = 8) -> DataFrame:
+                          log_path: str) -> DataFrame:
     """Load every staged file whose latest attempt did not succeed; return the rows this run loaded.
 
     ``lines`` are staged rows (``batch_date``, ``file_name`` and the typed
-    feed columns); ``log`` the load log so far.  Each pending file is loaded
-    as its own load and appended to the collection, and one attempt row per
-    file (status and counts observed on the write) is appended to the log at
-    ``log_path``; up to ``parallel`` files load at once.  A failing file
-    records status 101 and the first error is raised after the others finish.
+    feed columns); ``log`` the load log so far.  All pending files are written
+    in one pass, each under a load id of its own, and one attempt row per file,
+    with the rows counted in the collection, is appended to the log at
+    ``log_path``.  If the write fails, no file is loaded, each records status
+    101 and the error is raised.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    pending = [(r["file_name"], r["batch_date"]) for r in
-               files_to_load(lines, log).join(lines.groupBy("file_name").agg(F.min("batch_date").alias("batch_date")),
-                                              "file_name").orderBy("file_name").collect()]
-    if not collection.partition_by:
-        collection.ensure_snapshot(spark)
-
-    def one(name: str, batch: str) -> tuple[str, str]:
-        load_id = new_load_id()
-        started = dt.datetime.now()
-        try:
-            result = load_rows(spark, staged_as_feed(lines.where(F.col("file_name") == name)), collection,
-                               load_id=load_id, source=name)
-        except Exception:
-            _append_log(spark, log_path, (load_id, batch, name, "append", started, dt.datetime.now(),
-                                          STATUS_FAILURE, None, None))
-            raise
-        _append_log(spark, log_path, (load_id, batch, name, "append", started, dt.datetime.now(),
-                                      result.status, result.n_rows, result.n_malformed))
-        return load_id, name
-
-    workers = 1 if collection.partition_by else max(1, parallel)
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        futures = [pool.submit(one, name, batch) for name, batch in pending]
-    errors = [f.exception() for f in futures if f.exception() is not None]
-    if errors:
-        raise errors[0]
-    files = spark.createDataFrame([f.result() for f in futures], "load_id string, file_name string")
-    docs = collection.docs(spark).join(F.broadcast(files), "load_id")
+    run, started = new_load_id(), dt.datetime.now()
+    batches = lines.groupBy("file_name").agg(F.min("batch_date").alias("batch_date"))
+    load_id = F.concat(F.lit(f"{run}-"), F.substring(F.sha2("file_name", 256), 1, 16))
+    pending = storage.stored(files_to_load(lines, log).join(batches, "file_name").withColumn("load_id", load_id),
+                             "pending-files")
+    rows = staged_as_feed(lines.join(pending.select("file_name", "load_id"), "file_name"), ["load_id"])
+    docs = with_document_ids(rows, F.col("load_id"), "doc_id").select(
+        "doc_id", "load_id", F.lit(started).cast("timestamp").alias("loaded_at"),
+        encode_document(FEED_COLUMNS, names={}).alias("doc"))
+    try:
+        collection.append(spark, docs)
+    except Exception:
+        failed = pending.withColumns({"n_rows": F.lit(None), "n_malformed": F.lit(None)})
+        _append_log(failed, f"{log_path}/attempt={run}", started, STATUS_FAILURE)
+        raise
+    loaded = collection.docs(spark).join(pending.select("file_name", "load_id"), "load_id")
+    counts = pending.join(loaded.groupBy("load_id").agg(F.count("*").alias("n_rows")), "load_id", "left")
+    _append_log(counts.withColumn("n_malformed", F.lit(0)), f"{log_path}/attempt={run}", started, STATUS_SUCCESS)
     fields = declared_fields("doc")
-    return docs.select("file_name", *[fields[c].alias(c) for c in FEED_COLUMNS])
+    return loaded.select("file_name", *[fields[c].alias(c) for c in FEED_COLUMNS])
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """The load log: every attempt row under ``log_path`` (one folder per attempt)."""
+    """The load log: every attempt row under ``log_path`` (one folder per run)."""
     return spark.read.schema(LOAD_LOG_SCHEMA).parquet(log_path).select(*LOAD_LOG_SCHEMA.names)
 
 
-def _append_log(spark: SparkSession, log_path: str, row: tuple) -> None:
-    """Append one attempt row in its own folder, so concurrent loads never share an output folder."""
-    (spark.createDataFrame([row], LOAD_LOG_SCHEMA).coalesce(1).write.mode("errorifexists")
-     .parquet(f"{log_path.rstrip('/')}/attempt={row[0]}"))
+def _append_log(files: DataFrame, path: str, started: dt.datetime, status: int) -> None:
+    """Write one attempt row per file to the run's own folder of the log."""
+    rows = files.withColumns({"mode": F.lit("append"), "started_at": F.lit(started),
+                              "finished_at": F.lit(dt.datetime.now()), "status": F.lit(status)})
+    (rows.select(*[F.col(f.name).cast(f.dataType) for f in LOAD_LOG_SCHEMA.fields])
+     .write.mode("errorifexists").parquet(path))
 
 
 def quarantine_malformed_lines(spark: SparkSession, feed: DataFrame, collection: DocumentCollection,

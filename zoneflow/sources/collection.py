@@ -21,6 +21,7 @@ keeps ``load_id`` as a column and takes one writer at a time.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,7 @@ from zoneflow.functions.documents import declared_fields
 from zoneflow.schemas import DOC_TABLE_SCHEMA, FEED_SCHEMA
 
 _VERSION = re.compile(r"^version-(\d{6})$")
+_SWAP = re.compile(r"^_swap-[0-9a-f]{32}$")
 DOC_COLUMNS = [f.name for f in DOC_TABLE_SCHEMA.fields]
 
 
@@ -113,16 +115,13 @@ class DocumentCollection:
         return self.partition_by or ("load_id",)
 
     def _prepare(self, docs: DataFrame) -> DataFrame:
-        rows = docs.select(*DOC_COLUMNS)
-        if not self.partition_by:
-            return rows
         from zoneflow.operators.sinks import spread_by_folders
 
-        fields = declared_fields("doc", self.schema)
-        rows = rows.select(*DOC_COLUMNS, *[fields[c].alias(c) for c in self.partition_by])
-        # One writer per folder in general, several for a folder holding a
-        # large share of the rows.
-        return spread_by_folders(rows, list(self.partition_by))
+        rows = docs.select(*DOC_COLUMNS)
+        if self.partition_by:
+            fields = declared_fields("doc", self.schema)
+            rows = rows.select(*DOC_COLUMNS, *[fields[c].alias(c) for c in self.partition_by])
+        return spread_by_folders(rows, list(self._layout()))
 
     def _writer(self, rows: DataFrame, mode: str):
         return rows.write.mode(mode).partitionBy(*self._layout()).format(self.file_format)
@@ -133,16 +132,17 @@ class DocumentCollection:
 
         Without a folder layout the load goes to its own ``load_id=<id>``
         folder; ``replay=True`` overwrites that folder, so writing the same
-        load again (a replayed stream batch) leaves one copy.
+        load again (a replayed stream batch) leaves one copy.  Without a
+        ``load_id`` the rows may belong to any number of loads.
         """
         path = self.ensure_snapshot(spark)
-        if self.partition_by or load_id is None:
-            self._writer(self._prepare(docs), "append").save(path)
-            return
         rows = docs.select(*[c for c in DOC_COLUMNS if c != "load_id"])
         mode = "overwrite" if replay else "errorifexists"
         while path is not None:
-            rows.write.mode(mode).format(self.file_format).save(f"{path}/load_id={load_id}")
+            if self.partition_by or load_id is None:
+                self._writer(self._prepare(docs), "append").save(path)
+            else:
+                rows.write.mode(mode).format(self.file_format).save(f"{path}/load_id={load_id}")
             current = self.current_path(spark)
             path = None if current == path else current  # a rewrite took over meanwhile: join it
 
@@ -163,6 +163,25 @@ class DocumentCollection:
             storage.write_text_file(spark, f"{path}/_SUCCESS", "")
         return path
 
+    def swap_in(self, spark: SparkSession, stored: str) -> None:
+        """Replace the folders that the document rows stored at ``stored`` belong to.
+
+        Spark replaces folders one by one, so a stop midway can leave some
+        missing.  The swap is therefore noted first, and :meth:`finish_swaps`
+        repeats one that has no ``.done`` mark.  Keep the stored rows till then.
+        """
+        storage.write_text_file(spark, f"{self.root.rstrip('/')}/_swap-{uuid.uuid4().hex}", stored)
+        self.finish_swaps(spark)
+
+    def finish_swaps(self, spark: SparkSession) -> None:
+        """Carry out every noted swap that was not completed."""
+        names = {name for name, _ in storage.list_dir(spark, self.root)}
+        for name in sorted(names):
+            if _SWAP.match(name) and f"{name}.done" not in names:
+                note = f"{self.root.rstrip('/')}/{name}"
+                self.overwrite_partitions(spark, spark.read.parquet(storage.read_text_file(spark, note)))
+                storage.write_text_file(spark, f"{note}.done", "")
+
     def overwrite_partitions(self, spark: SparkSession, docs: DataFrame) -> None:
         """Replace only the folders that ``docs`` has rows for; other folders keep their files.
 
