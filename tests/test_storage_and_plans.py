@@ -192,24 +192,23 @@ def _files_by_folder(root):
             if any(f.endswith(".parquet") for f in files)}
 
 
-def test_folder_writes_give_each_folder_one_file_but_split_a_large_one(spark, tmp_path):
-    from zoneflow.operators.sinks import folder_counts, partitioned_sink
-
-    key = F.when(F.col("id") % 10 > 0, "hot").when(F.col("id") % 100 > 0, F.concat(F.lit("c"), F.col("id") % 7))
-    df = spark.range(0, 40000, 1, 8).select(key.alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
-    partitioned_sink(df, str(tmp_path / "small"), ["k"])
-    files = _files_by_folder(tmp_path / "small")
-    assert len(files) == 9 and set(files.values()) == {1}
-    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    before = spark.conf.get(size)
-    spark.conf.set(size, "300k")
-    try:
-        partitioned_sink(df, str(tmp_path / "large"), ["k"])
-    finally:
-        spark.conf.set(size, before)
-    assert _files_by_folder(tmp_path / "large")["k=hot"] > 1
-    want = {r["k"]: r["count"] for r in df.groupBy("k").count().collect()}
-    assert {r["k"]: r["n_rows"] for r in folder_counts(spark, str(tmp_path / "large"), ["k"]).collect()} == want
+def test_spread_by_folders_splits_a_hot_folder_and_keeps_rows(spark):
+    from collections import Counter
+
+    from zoneflow.operators.sinks import spread_by_folders
+
+    rows = [("hot", i) for i in range(900)] + [(f"c{i % 50}", i) for i in range(100)] + [(None, 1)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    out = spread_by_folders(df, ["k"], tasks=4).withColumn("p", F.spark_partition_id())
+    got = out.collect()
+    assert Counter((r["k"], r["v"]) for r in got) == Counter(rows)
+    hot_tasks = {r["p"] for r in got if r["k"] == "hot"}
+    assert len(hot_tasks) >= 2
+    cold_tasks = {}
+    for r in got:
+        if r["k"] != "hot":
+            cold_tasks.setdefault(r["k"], set()).add(r["p"])
+    assert all(len(t) == 1 for t in cold_tasks.values())
 
 
 def test_an_upsert_leaves_no_more_files_than_loads(spark, tmp_path):

@@ -115,13 +115,17 @@ class DocumentCollection:
         return self.partition_by or ("load_id",)
 
     def _prepare(self, docs: DataFrame) -> DataFrame:
+        rows = docs.select(*DOC_COLUMNS)
+        if not self.partition_by:
+            # One writer per load, a large load split by its size: files follow the size of the data.
+            return rows.hint("rebalance", "load_id")
         from zoneflow.operators.sinks import spread_by_folders
 
-        rows = docs.select(*DOC_COLUMNS)
-        if self.partition_by:
-            fields = declared_fields("doc", self.schema)
-            rows = rows.select(*DOC_COLUMNS, *[fields[c].alias(c) for c in self.partition_by])
-        return spread_by_folders(rows, list(self._layout()))
+        fields = declared_fields("doc", self.schema)
+        rows = rows.select(*DOC_COLUMNS, *[fields[c].alias(c) for c in self.partition_by])
+        # One writer per folder in general, several for a folder holding a
+        # large share of the rows.
+        return spread_by_folders(rows, list(self.partition_by))
 
     def _writer(self, rows: DataFrame, mode: str):
         return rows.write.mode(mode).partitionBy(*self._layout()).format(self.file_format)
