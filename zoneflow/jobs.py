@@ -16,8 +16,12 @@ from zoneflow.operators import approx, checks, loadlog, raw, trades
 from zoneflow.operators.query import preview as preview_rows
 from zoneflow.operators.query import sql_view as run_sql_view
 from zoneflow.operators.upsert import compact_latest_documents
+from zoneflow.plans.analytics import refresh_analytics
+from zoneflow.plans.erasure import erase_customers
+from zoneflow.plans.recovery import reconcile_quarantine
 from zoneflow.schemas import TRADE_EVENTS_VIEW, UPSERT_KEYS
-from zoneflow.sources.collection import declared_reading, inferred_reading
+from zoneflow.sources.collection import DocumentCollection, declared_reading, inferred_reading
+from zoneflow.storage import fresh_dir
 from zoneflow.tables import read_table
 
 
@@ -46,6 +50,10 @@ def customer_daily_turnover(spark: SparkSession, d: str) -> DataFrame:
     return trades.customer_daily_turnover(_lines(spark, d))
 
 
+def customer_usd_turnover(spark: SparkSession, d: str) -> DataFrame:
+    return trades.customer_usd_turnover(_lines(spark, d))
+
+
 def daily_rate_stats(spark: SparkSession, d: str) -> DataFrame:
     return trades.daily_rate_stats(_lines(spark, d))
 
@@ -226,3 +234,27 @@ def raw_doc_type_conflicts(spark: SparkSession, d: str) -> DataFrame:
 
 def raw_compact_latest_per_key(spark: SparkSession, d: str) -> DataFrame:
     return declared_reading(compact_latest_documents(_docs(spark, d), UPSERT_KEYS))
+
+
+# -- jobs that write -----------------------------------------------------
+# Their tables go to a fresh folder under the session's ``spark.checkpoint.dir``.
+ERASED_CUSTOMERS = [3, 11]
+
+
+def customer_erasure(spark: SparkSession, d: str) -> DataFrame:
+    """The raw collection without the documents of ``ERASED_CUSTOMERS``."""
+    work = fresh_dir(spark, "erasure")
+    return erase_customers(spark, _docs(spark, d), ERASED_CUSTOMERS, DocumentCollection(f"{work}/raw"),
+                           f"{work}/erased")
+
+
+def raw_to_analytics(spark: SparkSession, d: str) -> DataFrame:
+    """Build the analytics zone from the raw collection and return its trades."""
+    return refresh_analytics(spark, _docs(spark, d), fresh_dir(spark, "analytics"))
+
+
+def quarantine_reconcile(spark: SparkSession, d: str) -> DataFrame:
+    """Judge malformed and once rejected lines anew; load those that were repaired."""
+    work = fresh_dir(spark, "reconcile")
+    return reconcile_quarantine(spark, _feed(spark, d), read_table(spark, d, "reject_log"),
+                                DocumentCollection(f"{work}/raw"), f"{work}/quarantine")

@@ -129,6 +129,40 @@ def customer_activity_span(lines: DataFrame) -> DataFrame:
                  F.count_distinct("trade_day").alias("n_days"), F.count(F.lit(1)).alias("n_trades")))
 
 
+def _usd_prices(rows: DataFrame) -> DataFrame:
+    """Per currency and day with trades against USD: the lower median of dollars paid or got for one unit."""
+    sells_usd = F.col("from_code") == "USD"
+    per_unit = F.when(sells_usd, F.col("sold") / F.col("bought")).otherwise(F.col("bought") / F.col("sold"))
+    quotes = rows.where(sells_usd != (F.col("to_code") == "USD")).select(
+        F.when(sells_usd, F.col("to_code")).otherwise(F.col("from_code")).alias("code"), "trade_day",
+        per_unit.alias("quote"))
+    return lower_median(quotes, ["code", "trade_day"], "quote", "price").select("code", "trade_day", "price")
+
+
+def customer_usd_turnover(lines: DataFrame) -> DataFrame:
+    """Per customer and trade day: trades, those without a price, and the dollar worth of what the others sold.
+
+    A currency is worth its median price of the day against USD or, on a day
+    without such trades, that of the latest earlier day.  Trades are summed per
+    customer, day and currency before they meet the prices, of which there is
+    one per currency and day.
+    """
+    rows = stored(trades(lines).select("customer_id", "trade_day", "from_code", "to_code",
+                                       _long("from_currency_amount").alias("sold"),
+                                       _long("to_currency_amount").alias("bought")), "trades")
+    sold = rows.groupBy("customer_id", "trade_day", F.col("from_code").alias("code")).agg(
+        F.count("*").alias("n"), F.sum("sold").alias("sold"))
+    wanted = rows.select(F.col("from_code").alias("code"), "trade_day", F.lit(None).cast("double").alias("price"))
+    by_day = _usd_prices(rows).unionByName(wanted.distinct()).groupBy("code", "trade_day").agg(
+        F.max("price").alias("price"))
+    latest = F.last("price", ignorenulls=True).over(Window.partitionBy("code").orderBy("trade_day"))
+    prices = by_day.select("code", "trade_day", F.when(F.col("code") == "USD", 1.0).otherwise(latest).alias("price"))
+    return sold.join(prices, ["code", "trade_day"]).groupBy("customer_id", "trade_day").agg(
+        F.sum("n").alias("n_trades"),
+        F.sum(F.when(F.col("price").isNull(), F.col("n")).otherwise(0)).alias("n_unpriced"),
+        F.sum(F.col("sold") * F.col("price")).alias("usd_sold"))
+
+
 # Reference SQL (DuckDB) of each report, over the tables as views.
 
 DAILY_PAIR_VOLUME_SQL = f"""WITH {TRADES_CTE}
@@ -177,3 +211,17 @@ CUSTOMER_ACTIVITY_SPAN_SQL = f"""WITH {TRADES_CTE}
 SELECT customer_id, min(trade_day) AS first_day, max(trade_day) AS last_day,
        count(DISTINCT trade_day) AS n_days, count(*) AS n_trades
 FROM trades GROUP BY customer_id"""
+
+CUSTOMER_USD_TURNOVER_SQL = f"""WITH {TRADES_CTE}, quotes AS (
+    SELECT to_code AS code, trade_day, from_currency_amount::DOUBLE / to_currency_amount AS quote
+    FROM trades WHERE from_code = 'USD' AND to_code <> 'USD'
+    UNION ALL SELECT from_code, trade_day, to_currency_amount::DOUBLE / from_currency_amount
+    FROM trades WHERE to_code = 'USD' AND from_code <> 'USD'),
+prices AS (SELECT code, trade_day AS priced_day, quantile_disc(quote, 0.5) AS price FROM quotes GROUP BY ALL),
+sold AS (SELECT customer_id, trade_day, from_code, count(*) AS n, sum(from_currency_amount)::BIGINT AS sold
+         FROM trades GROUP BY ALL),
+priced AS (SELECT s.*, CASE WHEN from_code = 'USD' THEN 1 ELSE price END AS price
+           FROM sold s ASOF LEFT JOIN prices p ON s.from_code = p.code AND s.trade_day >= p.priced_day)
+SELECT customer_id, trade_day, sum(n)::BIGINT AS n_trades,
+       coalesce(sum(n) FILTER (price IS NULL), 0)::BIGINT AS n_unpriced, sum(sold * price) AS usd_sold
+FROM priced GROUP BY ALL"""

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from zoneflow import storage
 from zoneflow.functions.documents import declared_fields, encode_document
-from zoneflow.functions.feedline import parse_feed_lines
+from zoneflow.functions.feedline import is_blank, parse_feed_lines, split_typed
 from zoneflow.operators.identity import with_document_ids
 from zoneflow.operators.loading import load_rows, new_load_id, staged_as_feed
 from zoneflow.operators.loadlog import files_to_load
@@ -104,3 +104,60 @@ def quarantine_malformed_lines(spark: SparkSession, feed: DataFrame, collection:
     status = STATUS_INVALID_DATA if n_bad else STATUS_SUCCESS
     LOG.info("loaded %d rows, quarantined %d lines, status %d", result.n_rows, n_bad, status)
     return quarantined, status
+
+
+_LINE = ["file_name", "line_no"]
+_REPAIR = "repair-"  # load ids of repaired lines start with it
+
+
+def reconcile_quarantine(spark: SparkSession, feed: DataFrame, rejects: DataFrame, collection: DocumentCollection,
+                         quarantine_path: str) -> DataFrame:
+    """Judge every malformed or once rejected line anew, and act on what changed.
+
+    ``feed`` holds the raw lines as now delivered, ``rejects`` one row per time
+    a load set a line aside.  Returns one row per line with its ``outcome``:
+
+    * ``new``: malformed and never set aside; added to the quarantine table
+    * ``open``: malformed and set aside before
+    * ``repaired``: set aside before, now well-formed; loaded into the collection
+    * ``gone``: set aside before, now blank or missing
+
+    A repaired line's document id follows from its file and line number, and
+    lines already quarantined are known by the same two, so another run adds
+    neither twice.  Run one reconciliation at a time.
+    """
+    seen = rejects.groupBy(*_LINE).agg(F.count_distinct("load_id").alias("n_loads"),
+                                       F.max("rejected_at").alias("last_rejected_at"))
+    blank = F.coalesce(is_blank(F.col("line")), F.lit(True))
+    lines = feed.select(*_LINE, "line", blank.alias("blank"), split_typed("line").alias("typed"))
+    malformed = ~F.col("blank") & F.col("typed._corrupt").isNotNull()
+    rejected = F.col("n_loads").isNotNull()
+    outcome = (F.when(malformed & ~rejected, "new").when(malformed, "open").when(F.col("blank"), "gone")
+               .otherwise("repaired"))
+    judged = storage.stored(
+        lines.join(seen, _LINE, "left").where(malformed | rejected)
+        .select(*_LINE, outcome.alias("outcome"), "line", F.coalesce("n_loads", F.lit(0)).alias("n_loads"),
+                "last_rejected_at", *[F.col(f"typed.{c}").alias(c) for c in FEED_COLUMNS]), "judged-lines")
+    _load_repaired(spark, judged.where("outcome = 'repaired'"), collection)
+    _set_aside(spark, judged.where("outcome = 'new'"), quarantine_path)
+    missing = seen.join(judged.select(*_LINE), _LINE, "left_anti").withColumns(
+        {"outcome": F.lit("gone"), "line": F.lit(None).cast("string")})
+    columns = [*_LINE, "outcome", "line", "n_loads", "last_rejected_at"]
+    return judged.select(*columns).unionByName(missing.select(*columns))
+
+
+def _load_repaired(spark: SparkSession, repaired: DataFrame, collection: DocumentCollection) -> None:
+    """Append repaired lines that no earlier run has appended, as one load."""
+    line_id = F.substring(F.sha2(F.to_json(F.struct(*_LINE)), 256), 1, 24)
+    loaded = collection.docs(spark).where(F.col("load_id").startswith(_REPAIR)).select("doc_id")
+    rows = repaired.select(line_id.alias("doc_id"), *FEED_COLUMNS).join(loaded, "doc_id", "left_anti")
+    if not rows.isEmpty():
+        load_rows(spark, rows, collection, load_id=_REPAIR + new_load_id(), source="repaired lines", id_col="doc_id")
+
+
+def _set_aside(spark: SparkSession, lines: DataFrame, quarantine_path: str) -> None:
+    """Add lines to the quarantine table that it does not hold yet."""
+    rows = lines.select(*_LINE, "line")
+    if storage.has_data_files(spark, quarantine_path):
+        rows = rows.join(spark.read.parquet(quarantine_path).select(*_LINE), _LINE, "left_anti")
+    rows.write.mode("append").parquet(quarantine_path)

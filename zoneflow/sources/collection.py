@@ -115,7 +115,8 @@ class DocumentCollection:
         return self.partition_by or ("load_id",)
 
     def _prepare(self, docs: DataFrame) -> DataFrame:
-        rows = docs.select(*DOC_COLUMNS)
+        # Times without a zone are read in the session's zone, so they come back as they were.
+        rows = docs.select(*DOC_COLUMNS).withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
         if not self.partition_by:
             # One writer per load, a large load split by its size: files follow the size of the data.
             return rows.hint("rebalance", "load_id")
