@@ -112,7 +112,10 @@ def test_strict_json_value_and_kind(spark):
 
 def test_canonical_json(spark):
     pairs = [('{"a": 1, "b": 2}', '{"b":2,"a":1}', True), ('{"a": 1}', '{"a": 1.0}', False),
-             ('{"a": "1"}', '{"a": 1}', False), ('{"a": "\\u00e9"}', '{"a": "é"}', True)]
+             ('[1, 2.0]', '[1.0, 2]', False), ('{"a": [1, -2.5e3, {"b": 0}]}', '{"a":[1,-2.5e3,{"b":0}]}', True),
+             ('{"a \\\\": 1, "b": "x\\"1"}', '{"b":"x\\"1", "a \\\\":1}', True), ('{"a": 01}', '{"a":01}', False),
+             ('{"a": "1"}', '{"a": 1}', False), ("[" + "1, " * 50000 + "1]", "[" + "1," * 50000 + "1]", True),
+             ('{"a": "\\u00e9"}', '{"a": "é"}', True)]
     df = spark.createDataFrame(pairs, "x string, y string, same boolean")
     for r in df.select((canonical_json("x") == canonical_json("y")).alias("eq"), "same").collect():
         assert r["eq"] == r["same"]

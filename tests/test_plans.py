@@ -33,7 +33,24 @@ def test_range_pieces_are_disjoint(spark, sf01, tmp_path):
     path = str(tmp_path / "ranges")
     range_clustered_write(docs, path, "CustomerId", pieces=6)
     stored = spark.read.parquet(path).where(F.col("CustomerId").isNotNull())
-    ranges = sorted((r["lo"], r["hi"]) for r in stored.groupBy(F.col("_metadata.file_path"))
+    ranges = sorted((r["lo"], r["hi"]) for r in stored.groupBy("key_range")
                     .agg(F.min("CustomerId").alias("lo"), F.max("CustomerId").alias("hi")).collect())
     assert len(ranges) >= 2
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_frequent_key_is_written_by_several_tasks(spark, tmp_path):
+    key = F.when(F.col("id") % 2 == 0, 11).otherwise(F.col("id"))
+    docs = spark.range(0, 40000, 1, 8).select(
+        F.md5(F.col("id").cast("string")).alias("doc_id"), F.lit("L").alias("load_id"),
+        F.lit(None).cast("timestamp").alias("loaded_at"), F.to_json(F.struct(key.alias("CustomerId"))).alias("doc"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "200k")
+    try:
+        range_clustered_write(docs, str(tmp_path / "ranges"), "CustomerId", pieces=4)
+    finally:
+        spark.conf.unset(size)
+    stored = spark.read.parquet(str(tmp_path / "ranges"))
+    assert stored.count() == 40000
+    files = stored.where("CustomerId = 11").groupBy(F.col("_metadata.file_path")).count().collect()
+    assert len(files) >= 3 and max(r["count"] for r in files) < 10000

@@ -89,15 +89,19 @@ def json_kind(value: Column, text: Column | None = None) -> Column:
     )
 
 
+# The next number outside strings, with all that lies before it since the last one.
+_NUMBER = (r'\G((?:[^"0-9-]++|"(?:[^"\\]|\\.)*+")*+)'
+           r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-])')
+
+
 def canonical_json(doc: Column | str) -> Column:
     """A text equal for two documents exactly when they are equal JSON values.
 
-    Parsed documents print with keys sorted and no white space; the variant
-    type signature is appended so that 1 and 1.0 (both printed as 1) differ.
-    Text that is not valid JSON stands for itself.
+    Parsed documents print with keys sorted and no white space.  The parser
+    would print 1.0 as 1, so each number is first turned into a string of its
+    own digits, marked by a control character.  Text that is not valid JSON
+    stands for itself.
     """
     d = F.col(doc) if isinstance(doc, str) else doc
-    v = F.try_parse_json(d)
-    return F.when(v.isNull(), F.concat(F.lit("raw:"), d)).otherwise(
-        F.concat(F.to_json(v), F.lit("\u0001"), F.schema_of_variant(v))
-    )
+    v = F.try_parse_json(F.regexp_replace(d, F.lit(_NUMBER), F.lit(r'$1"\\u0001$2"')))
+    return F.when(v.isNull(), F.concat(F.lit("raw:"), d)).otherwise(F.to_json(v))

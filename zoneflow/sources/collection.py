@@ -265,17 +265,26 @@ def _top_level_types(schema_text: str) -> dict[str, str]:
     return out
 
 
+_MOST_RANGES = 200
+
+
 def range_clustered_write(docs: DataFrame, path: str, key: str = "CustomerId",
                           pieces: int | None = None) -> None:
-    """Store documents range-clustered on a declared field, sorted within each piece.
+    """Store documents clustered by ranges of a declared integer field, sorted within each file.
 
-    Each output file covers a disjoint key range, so Parquet min/max
-    statistics let a range filter skip whole files and row groups.
+    Each range is a folder of its own and holds about the same number of
+    documents; null keys have a folder too.  Files follow the size of the data:
+    a range that one frequent key makes large is written by several tasks.
+    Parquet min/max statistics let a range filter skip files and row groups.
     """
-    fields = declared_fields("doc")
-    rows = docs.select(*DOC_COLUMNS, fields[key].alias(key))
-    n = pieces or docs.sparkSession.sparkContext.defaultParallelism
-    rows.repartitionByRange(n, F.col(key)).sortWithinPartitions(key).write.mode("errorifexists").parquet(path)
+    rows = docs.select(*DOC_COLUMNS, declared_fields("doc")[key].alias(key))
+    n = pieces or min(docs.sparkSession.sparkContext.defaultParallelism, _MOST_RANGES)
+    cuts = rows.agg(F.percentile_approx(key, [i / n for i in range(1, n)] or [1.0])).first()[0]
+    bounds = F.array(*[F.lit(c) for c in sorted(set(cuts or []))]).cast("array<int>")
+    below = F.size(F.filter(bounds, lambda bound: bound < F.col(key)))
+    (rows.withColumn("key_range", F.when(F.col(key).isNull(), -1).otherwise(below))
+     .hint("rebalance", "key_range").sortWithinPartitions("key_range", key)
+     .write.mode("errorifexists").partitionBy("key_range").parquet(path))
 
 
 def range_split_scan(spark: SparkSession, path: str, key: str = "CustomerId",
