@@ -32,3 +32,19 @@ def test_stage_to_mongodb_needs_the_connector(spark, tmp_path):
     # A made-up connection string; no server is contacted because the connector is absent.
     with pytest.raises(Exception, match="(?i)mongodb|data_source_not_found|failed to find"):
         stage_to_mongodb(spark, str(tmp_path), "mongodb://host:27017", "db", "trade_feeds")
+
+
+def test_stage_to_mongodb_queries_what_it_stored(spark, tmp_path, monkeypatch):
+    from zoneflow.plans.staging_to_raw import stage_to_mongodb
+    from zoneflow.sources import mongodb
+
+    d = tmp_path / "staging" / "2026-03-02"
+    d.mkdir(parents=True)
+    # Made-up trades; a Parquet folder stands in for the database.
+    (d / "f.csv").write_text("1,11,USD,EUR,1,1,2026-03-02,2026,3,2\n2,9,USD,EUR,1,1,2026-03-02,2026,3,2\n")
+    store = str(tmp_path / "store")
+    monkeypatch.setattr(mongodb, "append_to_mongodb", lambda df, options: df.write.parquet(store))
+    monkeypatch.setattr(mongodb, "read_mongodb", lambda spark, options, schema: spark.read.schema(schema).parquet(store))
+    rows = stage_to_mongodb(spark, str(tmp_path / "staging"), "mongodb://host:27017", "db", "trades").collect()
+    assert [(r["SeqNo"], r["CustomerId"], len(r["_id"])) for r in rows] == [(1, 11, 24)]
+    assert spark.table("Trade_Events").count() == 2
