@@ -2,8 +2,9 @@
 
 Each function takes a Spark session and the folder holding the zone's tables
 (``trade_lines``, ``feed_text``, ``trade_docs``, ``load_log`` as Parquet) and
-returns a lazy DataFrame.  Jobs that stage files or write collections take
-explicit paths instead; see ``plans`` and ``streaming``.
+returns a DataFrame.  The last three also write tables, to a fresh scratch
+folder; to write elsewhere, call their plans with paths of your own, as for
+the jobs in ``plans`` and ``streaming`` that stage files or load collections.
 """
 
 from __future__ import annotations

@@ -2,7 +2,8 @@
 
 A tables folder holds ``<name>.parquet`` per table: ``trade_lines`` (staged
 rows, typed), ``feed_text`` (raw staged lines), ``trade_docs`` (the raw
-collection's documents) and ``load_log`` (past load attempts).
+collection's documents), ``load_log`` (past load attempts) and ``reject_log``
+(lines that past loads set aside).
 """
 
 from __future__ import annotations
