@@ -193,6 +193,20 @@ def test_quality_measures_and_verdicts(spark, docs, no_docs, corpus):
     assert verdicts == {i: i < 1000 for i in verdicts} and len(verdicts) == 209
 
 
+def test_quality_judges_small_groups(spark):
+    # Made-up texts: prose of one shape, longer words for a rare language, and symbol junk.
+    prose = lambda i, end="ab": " ".join(f"w{(i * 31 + k * k) % 97}{end}" for k in range(60 + i % 40))
+    junk = lambda i: " ".join(f"a{k + i}$$$ b%%%" for k in range(40))
+    rows = [(i, prose(i), "en", "large") for i in range(200)]
+    rows += [(1000 + i, junk(i) if i < 1 else prose(i), "en", "one of five") for i in range(5)]
+    rows += [(2000 + i, junk(i) if i < 3 else prose(i), "en", "three of five") for i in range(5)]
+    rows += [(3000 + i, prose(i, "abcdefgh"), "fi", "rare") for i in range(5)]
+    rows += [(4000, junk(0), None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    rejected = {r.doc_id for r in quality.judge_quality(table).where("not kept").collect()}
+    assert rejected == {1000, 2000, 2001, 2002, 4000}
+
+
 def test_url_rules_and_terms(spark):
     urls = {"http://a.example.com/en/1": ("a.example.com", "/en/1", "example.com/en/", "block"),
             "https://WWW.Example.com/en/?x": ("www.example.com", "/en/", "www.example.com/en/", "allow"),

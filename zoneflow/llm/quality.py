@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.llm.robust import join_state, robust_distances
+from zoneflow.llm.robust import robust_distances
 from zoneflow.storage import stored
 from zoneflow.tables import read_table
 
@@ -100,7 +100,7 @@ def _shape() -> list[Column]:
 
 
 def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", by: tuple[str, ...] = ("lang", "source"),
-                  least_words: int = 20, most_repeated: int = 30, least_group: int = 40,
+                  least_words: int = 20, most_repeated: int = 30,
                   cut: float = _CHI2_CUT) -> DataFrame:
     """One row per document: its key, text measures, ``base_failed``, ``distance`` and ``kept``.
 
@@ -108,20 +108,22 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", by:
     more than ``most_repeated`` percent of its words in repeated runs.  Others
     are rejected if their word length, symbols, stuttered words and repeated
     lines together lie too far from what is usual in their ``by`` group; null
-    is a group of its own.  Groups that hold fewer than ``least_group``
-    documents have no usual shape, so only the plain limits count there.  A null
-    or empty text fails, and repeated rows are judged alike.
+    is a group of its own.  What is usual in a group is blended with what is
+    usual in the wider one, here the language and then all documents, so a few
+    documents are judged mostly by those.  Word length may differ between
+    languages and sources.  A null or empty text fails, and repeated rows are
+    judged alike.
     """
     measures = stored(text_measures(docs, key, text, list(by)), "text-measures")
     base = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    group = F.to_json(F.struct(F.lit(0).alias("all"), *[f"group_{i}" for i in range(len(by))]))
+    levels = {f"level_{n}": F.to_json(F.struct(F.lit(n).alias("level"), *[f"group_{i}" for i in range(n)]))
+              for n in range(len(by) + 1)}
     numbers = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    rows = measures.select("key", *numbers, base.alias("base_failed"), group.alias("group"), *_shape())
-    sizes = rows.groupBy("group").agg(F.count("*").alias("members"))
-    judged = join_state(robust_distances(rows, _FLOORS, _CHI2_MEDIAN), stored(sizes, "group-sizes"))
-    far = (F.col("members") >= least_group) & (F.col("distance") > cut)
+    rows = measures.select("key", *numbers, base.alias("base_failed"), *[g.alias(n) for n, g in levels.items()],
+                           *_shape())
+    judged = robust_distances(rows, list(levels), _FLOORS, _CHI2_MEDIAN, varied=["word_length"])
     return judged.select(F.col("key").alias(key), *numbers, "base_failed", "distance",
-                         (~F.col("base_failed") & ~far).alias("kept"))
+                         (~F.col("base_failed") & (F.col("distance") <= cut)).alias("kept"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,18 +3,24 @@
 The mean and covariance of a group are those of its most central rows: start
 from medians, keep the nearest share of the rows, take their mean and
 covariance, and repeat.  Outliers so have no part in what they are measured
-by.  All steps are aggregates over the rows, combined before the shuffle, and
-the state between them is one small row per group.
+by.  A group's state is then blended with that of the wider group it is part
+of, the more the smaller it is.  All steps are aggregates over the rows,
+combined before the shuffle, and the state between them is one small row per
+group.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.storage import stored
 
 _BROADCAST_GROUPS = 50_000
+#: What is known of the wider group counts as this many rows of each group in it.
+_WIDER_ROWS = 40
 
 
 def join_state(rows: DataFrame, state: DataFrame) -> DataFrame:
@@ -22,17 +28,19 @@ def join_state(rows: DataFrame, state: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(state) if state.count() <= _BROADCAST_GROUPS else state, "group")
 
 
-def _factor(moments: DataFrame, floors: dict[str, float]) -> DataFrame:
-    """Add the Cholesky factor of each group's covariance, with ``floors`` squared added to the variances."""
-    names = list(floors)
-    for i, a in enumerate(names):
-        for j, b in enumerate(names[:i + 1]):
-            rest = F.col(f"cov_{a}_{b}") + (floors[a] ** 2 if i == j else 0.0)
-            for k in names[:j]:
-                rest = rest - F.col(f"chol_{a}_{k}") * F.col(f"chol_{b}_{k}")
-            moments = moments.withColumn(
-                f"chol_{a}_{b}", F.sqrt(F.greatest(rest, F.lit(1e-12))) if i == j else rest / F.col(f"chol_{b}_{b}"))
-    return moments.drop(*[c for c in moments.columns if c.startswith("cov_")])
+def _pairs(names: list[str]) -> list[tuple[str, str]]:
+    return [(a, b) for i, a in enumerate(names) for b in names[:i + 1]]
+
+
+def _factor(moments: DataFrame, names: list[str]) -> DataFrame:
+    """Add the Cholesky factor of each group's covariance."""
+    for a, b in _pairs(names):
+        rest = F.col(f"cov_{a}_{b}")
+        for k in names[:names.index(b)]:
+            rest = rest - F.col(f"chol_{a}_{k}") * F.col(f"chol_{b}_{k}")
+        moments = moments.withColumn(
+            f"chol_{a}_{b}", F.sqrt(F.greatest(rest, F.lit(1e-12))) if a == b else rest / F.col(f"chol_{b}_{b}"))
+    return moments
 
 
 def _distance(rows: DataFrame, names: list[str]) -> DataFrame:
@@ -44,38 +52,72 @@ def _distance(rows: DataFrame, names: list[str]) -> DataFrame:
         rows = rows.withColumn(f"z_{a}", rest / F.col(f"chol_{a}_{a}"))
     total = sum((F.col(f"z_{a}") * F.col(f"z_{a}") for a in names), F.lit(0.0))
     return rows.withColumn("distance", total).drop(
-        *[c for c in rows.columns if c.startswith(("mean_", "chol_", "z_"))])
+        *[c for c in rows.columns if c.startswith(("mean_", "cov_", "chol_", "z_"))])
 
 
-def robust_distances(rows: DataFrame, floors: dict[str, float], chi2_median: float, share: float = 0.75,
-                     steps: int = 3) -> DataFrame:
-    """Add ``distance`` to rows with a ``group`` column that is never null.
-
-    ``floors`` names the measures, numbers that are never null, each with the
-    spread that is always allowed: without it a measure that is 0 for nearly
-    all rows would make an outlier of every other one.  Distances are scaled so
-    that their median is at most ``chi2_median``, the median of the chi-square
-    distribution with as many degrees of freedom.  ``rows`` is read many times;
-    hand in stored rows.
-    """
+def _group_state(rows: DataFrame, floors: dict[str, float], chi2_median: float, share: float,
+                 steps: int) -> DataFrame:
+    """Rows, ``wider`` group, robust mean and covariance of each ``group``."""
     names = list(floors)
+    floor = lambda a, b: floors[a] ** 2 if a == b else 0.0
     middle = rows.groupBy("group").agg(*[F.percentile_approx(a, [0.25, 0.5, 0.75]).alias(a) for a in names])
     state = middle.select("group", *[F.col(a)[1].alias(f"mean_{a}") for a in names], *[
-        ((F.col(a)[2] - F.col(a)[0]) / 1.349 if a == b else F.lit(0.0)).alias(f"sd_{a}_{b}")
-        for i, a in enumerate(names) for b in names[:i + 1]])
-    state = state.select("group", *[f"mean_{a}" for a in names], *[
-        (F.col(f"sd_{a}_{b}") * F.col(f"sd_{a}_{b}")).alias(f"cov_{a}_{b}")
-        for i, a in enumerate(names) for b in names[:i + 1]])
+        ((F.pow((F.col(a)[2] - F.col(a)[0]) / 1.349, 2) if a == b else F.lit(0.0)) + floor(a, b)).alias(f"cov_{a}_{b}")
+        for a, b in _pairs(names)])
     for _ in range(steps):
-        state = stored(_factor(state, floors), "group-state")
+        state = stored(_factor(state, names), "group-state")
         measured = _distance(join_state(rows, state), names)
         cut = stored(measured.groupBy("group").agg(F.percentile_approx("distance", share).alias("cut")), "group-cut")
         central = join_state(measured, cut).where(F.col("distance") <= F.col("cut"))
         state = central.groupBy("group").agg(
             *[F.avg(a).alias(f"mean_{a}") for a in names],
-            *[F.covar_pop(a, b).alias(f"cov_{a}_{b}") for i, a in enumerate(names) for b in names[:i + 1]])
-    measured = _distance(join_state(rows, stored(_factor(state, floors), "group-state")), names)
-    scale = stored(measured.groupBy("group").agg(F.percentile_approx("distance", 0.5).alias("middle")), "group-scale")
-    return (join_state(measured, scale)
-            .withColumn("distance", F.col("distance") / F.greatest(F.col("middle") / chi2_median, F.lit(1.0)))
-            .drop("middle"))
+            *[(F.covar_pop(a, b) + floor(a, b)).alias(f"cov_{a}_{b}") for a, b in _pairs(names)])
+    state = stored(_factor(state, names), "group-state")
+    scale = _distance(join_state(rows, state), names).groupBy("group").agg(
+        F.count("*").alias("members"), F.first("wider").alias("wider"),
+        F.greatest(F.percentile_approx("distance", 0.5) / chi2_median, F.lit(1.0)).alias("scale"))
+    return state.join(scale, "group").select(
+        "group", "wider", "members", *[f"mean_{a}" for a in names],
+        *[(F.col(f"cov_{a}_{b}") * F.col("scale")).alias(f"cov_{a}_{b}") for a, b in _pairs(names)])
+
+
+def _blended(state: DataFrame, wider: DataFrame, names: list[str], varied: list[str]) -> DataFrame:
+    """State of groups drawn to that of their wider groups, by one formula for every size."""
+    of_wider = wider.select(F.col("group").alias("wider"), *[
+        F.col(c).alias(f"wider_{c}") for c in wider.columns if c.startswith(("mean_", "cov_"))])
+    own = F.col("members") / (F.col("members") + _WIDER_ROWS)
+    blend = lambda c: own * F.col(c) + (1 - own) * F.col(f"wider_{c}")
+    apart = lambda a: own * (1 - own) * F.pow(F.col(f"mean_{a}") - F.col(f"wider_mean_{a}"), 2)
+    return state.join(of_wider, "wider").select(
+        "group", *[blend(f"mean_{a}").alias(f"mean_{a}") for a in names],
+        *[(blend(f"cov_{a}_{b}") + (apart(a) if a == b and a in varied else 0.0)).alias(f"cov_{a}_{b}")
+          for a, b in _pairs(names)])
+
+
+def robust_distances(rows: DataFrame, levels: list[str], floors: dict[str, float], chi2_median: float,
+                     varied: list[str] = (), share: float = 0.75, steps: int = 3) -> DataFrame:
+    """Add ``distance`` from what is usual in a row's group.
+
+    ``levels`` names the columns that hold a row's groups, never null, from the
+    widest to the narrowest; each group lies within one of the level before.
+    ``floors`` names the measures, numbers that are never null, each with the
+    spread that is always allowed: without it a measure that is 0 for nearly
+    all rows would make an outlier of every other one.  Covariances are scaled
+    so that the median distance in a group is at most ``chi2_median``, the
+    median of the chi-square distribution with as many degrees of freedom.  In
+    ``varied`` measures, groups may rightly differ: how far a group is from its
+    wider group there counts as spread.  ``rows`` is read many times; hand in
+    stored rows.
+    """
+    names = list(floors)
+
+    def level_state(level: str, wider: str) -> DataFrame:
+        grouped = rows.withColumns({"group": F.col(level), "wider": F.col(wider)})
+        return stored(_group_state(grouped, floors, chi2_median, share, steps), "group-usual")
+
+    with ThreadPoolExecutor(len(levels)) as pool:  # many small jobs, which wait for each other only within a level
+        state, *narrower = pool.map(level_state, levels, [levels[0], *levels])
+    for found in narrower:
+        state = stored(_blended(found, state, names, varied), "group-usual")
+    state = stored(_factor(state.drop("wider", "members"), names), "group-state")
+    return _distance(join_state(rows.withColumn("group", F.col(levels[-1])), state), names).drop("group")
