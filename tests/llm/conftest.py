@@ -6,7 +6,8 @@ import random
 
 import pytest
 
-ODD = [None, "", " \n\t ", "One", "one", "<|endoftext|> in  a text\r\n\r\nÉté, J̌ é İ 12", "the " * 400, "x" * 5000]
+ODD = [None, "", " \n\t ", "One", "one", "<|endoftext|> in  a text\r\n\r\nÉté, J̌ é İ 12", "the " * 400, "x" * 5000,
+       "Before <|ENDOFTEXT|> After<|EndOfText|>"]
 
 
 @pytest.fixture(scope="session")

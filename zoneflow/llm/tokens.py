@@ -43,6 +43,7 @@ class Codec:
         self._tokenizer = Tokenizer.from_file(path)
         self._spaced = self._ids([" a"]) != self._ids(["a"])
         self._folds = self._ids(["A"]) == self._ids(["a"])
+        self._special = [t.content.lower() for t in self._tokenizer.get_added_tokens_decoder().values()]
         written = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._written = {ord(c): written(c)[0][0] for c in _LETTERS + " "}  # as the model spells their bytes
         self._pieces: dict[str, bytes] = {}
@@ -54,7 +55,10 @@ class Codec:
 
     def _split(self, text: str) -> list[str]:
         if not self._spaced:
-            text = text.lower() if self._folds and text.isascii() else text
+            if self._folds and text.isascii():
+                lower = text.lower()
+                # Special strings are found before letters are folded, so their case counts.
+                text = text if any(x in lower for x in self._special) else lower
             return text.replace("\n", " ").split(" ")
         if _RUNS.search(text):
             return _PIECE.findall(text)
