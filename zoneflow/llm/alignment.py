@@ -16,11 +16,14 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
@@ -97,6 +100,7 @@ class Aligner:
         piece = lambda i: self._second.id_to_piece(i)
         self._second_bytes = [bytes([int(piece(i)[3:5], 16)]) if self._second.is_byte(i)
                               else piece(i).replace("▁", " ").encode() for i in range(self._second.vocab_size())]
+        self._digits = [str(i) for i in range(max(*self._first_bytes, len(self._second_bytes)) + 1)]
         # Encoded in front of each word, a line end keeps the model from adding a space of its own.
         self._lead = len(self._second.encode("\n"))
         self._known: dict[str, tuple | None] = {}
@@ -107,11 +111,12 @@ class Aligner:
         mine, other = [self._first_bytes[i] for i in a], [self._second_bytes[i] for i in b]
         if not b"".join(mine) == b"".join(other) == word.encode():
             return None
-        ends = [np.cumsum([len(x) for x in tokens]).tolist() for tokens in (mine, other)]
+        ends = list(accumulate(map(len, mine))), list(accumulate(map(len, other)))
         groups = shared_cuts(*ends)
-        said = ";".join(f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:m]))}" for i, j, k, m in groups)
+        first, second = [self._digits[i] for i in a], [self._digits[i] for i in b]
+        said = ";".join([f"{','.join(first[i:j])}|{','.join(second[k:m])}" for i, j, k, m in groups])
         pairs = [a[i] << 32 | b[j] for group in groups for i, j in links(*ends, group)]
-        return said.encode(), np.array(pairs, np.int64).tobytes(), len(a), len(b), len(groups)
+        return said.encode(), array("q", pairs).tobytes(), len(a), len(b), len(groups)
 
     def align(self, texts: list[str | None]) -> list[list[tuple] | None]:
         """For each text its words' alignments, after a space put before it; None where there are no tokens."""
@@ -122,21 +127,20 @@ class Aligner:
                 split.append(_START.split(spaced))
             else:
                 split.append([x if x[:1] == "\n" else " " + x for x in spaced[1:].replace("\n", " \n").split(" ")])
-        if self._size > _KNOWN_BYTES:
-            self._known, self._size = {}, 0
-        new = list(set().union(*split).difference(self._known))
+        words = set().union(*split)
+        if self._size > _KNOWN_BYTES:  # go on with the words in use
+            self._known = {x: self._known[x] for x in words if x in self._known}
+            self._size = 500 * len(self._known)
+        new = list(words.difference(self._known))
         found = self._first.encode_batch_fast(new, add_special_tokens=False)
         others = self._second.encode(["\n" + x for x in new], num_threads=1)
-        long = {}
         for word, a, b in zip(new, found, others):
-            aligned = self._align(word, a.ids, b[self._lead:])
+            aligned = self._known[word] = self._align(word, a.ids, b[self._lead:])
+            self._size += 400 + sum(map(len, aligned[:2])) if aligned and len(word) <= _LONG else 200
+        rows = [[self._known[x] for x in words] if text else None for text, words in zip(texts, split)]
+        for word in new:
             if len(word) > _LONG:
-                long[word] = aligned
-            else:
-                self._known[word] = aligned
-                self._size += 400 + sum(map(len, aligned[:2])) if aligned else 200
-        look = self._known if not long else self._known | long
-        rows = [[look[x] for x in words] if text else None for text, words in zip(texts, split)]
+                del self._known[word]
         return [None if row is None or None in row else row for row in rows]
 
 
@@ -156,9 +160,9 @@ def _blocks(docs: DataFrame, first: str, second: str, block_links: int) -> DataF
 
         def close() -> pa.RecordBatch:
             found = np.frombuffer(b"".join(packed), np.int64)
-            pairs, at = np.unique(found, return_inverse=True)
+            at, pairs = pd.factorize(found)
             sizes = np.array([len(x) // 8 for x in packed], np.int64)
-            own = np.unique(np.repeat(np.arange(len(sizes)), sizes) * len(pairs) + at)
+            own = pd.unique(np.repeat(np.arange(len(sizes)), sizes) * len(pairs) + at)
             uses = np.bincount(own % max(len(pairs), 1), minlength=len(pairs)).astype(np.int32)
             columns = list(zip(*rows))
             return pa.RecordBatch.from_arrays([
