@@ -147,7 +147,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
                .withColumn("back", F.when(before > 0, before - 1).otherwise(reach))
                .withColumn("ahead", F.when(after > 0, after - 1).otherwise(reach)))
     whole = F.col("size") < window
-    hit = F.col("place").isNotNull() & (whole | (F.col("back") + F.col("ahead") + _GRAM >= window))
+    # A fingerprint that passed the presence map by chance has met no item.
+    hit = F.col("size").isNotNull() & F.col("place").isNotNull() & (whole | (F.col("back") + F.col("ahead") + _GRAM >= window))
     first = F.when(whole, F.col("place")).otherwise(F.col("place") - F.col("back"))
     end = F.when(whole, F.col("place") + F.col("size")).otherwise(F.col("place") + _GRAM + F.col("ahead"))
     spans = matched.select(
