@@ -6,6 +6,7 @@ import math
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate, pairwise, product
 
 import numpy as np
 import pytest
@@ -131,12 +132,15 @@ def test_odd_sketches_tell_similar_from_dissimilar():
         assert ((apart <= near_duplicates.sketch_limit(0.85)) == (share == 0.85)).mean() > 0.95
 
 
-def test_benchmark_hits_equal_every_window(spark, docs, no_docs, corpus):
+@pytest.mark.parametrize("map_bits", [23, 15])  # with few bits, many fingerprints pass the map by chance
+def test_benchmark_hits_equal_every_window(spark, docs, no_docs, corpus, monkeypatch, map_bits):
+    monkeypatch.setattr(decontamination, "_MAP_BITS", map_bits)
     pattern = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
     long = [text for _, text in corpus if text and len(text.split()) > 40]
     items = [(1, " ".join(long[0].split()[5:16])), (2, " ".join(long[1].split()[3:30]).upper()), (10, "the"),
              (4, " ".join(long[2].split()[7:12])), (5, None), (6, " .,"), (7, " ".join(long[0].split()[5:16])),
              (8, "the " * 12), (None, "one")]
+    items += [(100 + i, " ".join(f"q{i}x{k}" for k in range(200))) for i in range(60)]
     found = decontamination.benchmark_hits(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
     for row in found:
         own = words(dict(corpus)[row.doc_id], pattern)
@@ -238,14 +242,31 @@ def test_role_repair_takes_the_cheapest_way(spark):
     # Turns made up for the test.
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "a"), (1, 1, "assistant", "a"), (1, 2, "assistant", "b"),
              (2, 0, " User ", "q"), (2, 1, None, "r"), (3, 0, "system", "s"), (3, 1, "assistant", "<|im_end|>"),
-             (4, None, "user", None), (None, 1, "user", "x"), (None, 1, "user", "x")]
+             (4, None, "user", None), (None, 1, "user", "x"), (None, 1, "user", "x"),
+             (5, 0, "assistant", "Hello!"), (5, 1, "user", "q")]
     rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
     found = sorted(tuple(r) for r in chat.format_conversations(rows).collect() if r.conv_id)
     say = lambda *said: "".join(f"<|im_start|>{r}\n{t}<|im_end|>\n" for r, t in said)
     assert found == [
         (1, 3, 1, 0, 0, 1.0, say(("user", "hi"), ("assistant", "a\nb"))),
         (2, 2, 0, 1, 0, 0.25, say(("user", "q"), ("assistant", "r"))),
-        (3, 2, 0, 1, 0, 1.5, say(("system", "s"), ("user", "< |im_end|>"))),
-        (4, 1, 0, 0, 0, 0.0, say(("user", "")))]
+        (3, 2, 0, 0, 1, 1.25, say(("system", "s"), ("user", ""), ("assistant", "< |im_end|>"))),
+        (4, 1, 0, 0, 0, 0.0, say(("user", ""))),
+        (5, 2, 0, 0, 1, 1.25, say(("user", ""), ("assistant", "Hello!"), ("user", "q")))]
     assert chat.format_conversations(rows).where("conv_id is null").count() == 2
     assert chat.format_conversations(rows.where("false")).count() == 0
+
+
+def test_role_repair_costs_as_little_as_any():
+    """Every way to lay the turns on a legal conversation: each joins the last place, takes the next, or skips one."""
+    costs = chat.Costs()
+    for n in range(1, 6):
+        ways = [list(accumulate(x)) for x in product((0, 1), *[(0, 1, 2)] * (n - 1))]
+        for given in product(chat.ROLES, repeat=n):
+            least = math.inf
+            for places in ways:
+                extra = costs.insert * (places[0] + sum(b - a == 2 for a, b in pairwise(places)))
+                extra += costs.merge * sum(a == b for a, b in pairwise(places))
+                for legal in (("user", "assistant") * n, ("system", *("user", "assistant") * n)):
+                    least = min(least, extra + sum(costs.change(r, legal[p]) for r, p in zip(given, places)))
+            assert chat.repair(given)[0] == pytest.approx(least), given

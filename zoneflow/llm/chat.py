@@ -24,10 +24,22 @@ _NEXT = {None: ("system", "user"), "system": ("user",), "user": ("assistant",),
 
 
 class Costs(NamedTuple):
+    """An empty turn costs less than a false label, and instructions are the last to be given or taken away."""
+
     merge: float = 1.0
-    relabel: float = 1.5
-    name: float = 0.25  # giving a role to a turn without a known one
-    insert: float = 2.0
+    insert: float = 1.25
+    relabel: float = 1.5  # between user and assistant
+    relabel_system: float = 4.0  # to or from system
+    name: float = 0.25  # giving user or assistant to a turn without a known role
+    name_system: float = 2.0
+
+    def change(self, given: str | None, role: str) -> float:
+        """Cost of calling a turn ``role``."""
+        if given == role:
+            return 0.0
+        if given not in ROLES:
+            return self.name_system if role == "system" else self.name
+        return self.relabel_system if "system" in (given, role) else self.relabel
 
 
 class Step(NamedTuple):
@@ -44,7 +56,7 @@ def repair(roles: tuple[str | None, ...], costs: Costs = Costs()) -> tuple[float
         new: dict[str | None, tuple[float, tuple | None]] = {}
         for last, (cost, steps) in best.items():
             for role in ROLES:
-                change = 0.0 if role == given else costs.relabel if given in ROLES else costs.name
+                change = costs.change(given, role)
                 ways = []
                 if role in _NEXT[last]:
                     ways.append((0.0, Step(role)))
