@@ -10,9 +10,10 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 
-_KNOWN_PIECES, _KNOWN_WORDS = 500_000, 1_000_000
+_KNOWN_BYTES, _LONG = 56 << 20, 200  # of pieces, and of words, kept in a task; longer ones are not kept
 _SPACE = r"\t-\r \x85\xa0  -     　"
 #: White space that may join with its neighbours into one token.
 _RUNS = re.compile(rf"[{_SPACE}]{{2}}|[\t\x0b-\r\x85\xa0  -     　]")
@@ -28,7 +29,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class Codec:
-    """Encodes batches of texts; keeps the ids of pieces met before, up to a bound.
+    """Encodes batches of texts; keeps the ids of pieces met before, up to a bound in bytes.
 
     ``path`` names a ``tokenizers`` JSON file with a byte-pair model that
     splits at white space and between letters and punctuation.  Special tokens
@@ -48,6 +49,7 @@ class Codec:
         self._written = {ord(c): written(c)[0][0] for c in _LETTERS + " "}  # as the model spells their bytes
         self._pieces: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
+        self._sizes = [0, 0]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -65,12 +67,12 @@ class Codec:
         first, *rest = text.replace("\n", " \n").split(" ")
         return [first, *[x if x[:1] == "\n" else " " + x for x in rest]]
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces: each distinct plain word, ending or other piece once."""
-        if len(self._pieces) > _KNOWN_PIECES:
-            self._pieces.clear()
-        if len(self._words) > _KNOWN_WORDS:
-            self._words.clear()
+    def _learn(self, pieces: set[str]) -> tuple[Iterable[str], Iterable[str]]:
+        """Encode new pieces: each distinct plain word, ending or other piece once.  Returns new pieces and words."""
+        for i, known in enumerate((self._pieces, self._words)):
+            if self._sizes[i] > _KNOWN_BYTES:
+                known.clear()
+                self._sizes[i] = 0
         # Parallel lists rather than tuples: the garbage collector need not follow a million of them.
         names, leads, cores, tails = [], [], [], []
         plain, other = set(), set()
@@ -90,6 +92,7 @@ class Codec:
             cores.append(core)
             tails.append(tail)
         words = self._words
+        new = other.union(plain, leads, tails).difference(words)
         other = list(other.union(leads, tails).difference(words))
         words.update(zip(other, self._ids(other)))
         # A word of Latin letters is one unit of the byte-pair model, which is asked directly: half the time.
@@ -98,12 +101,27 @@ class Codec:
             words[core] = array("I", [t.id for t in tokenize(core.translate(self._written))]).tobytes()
         self._pieces.update((name, words[lead] + words[core] + words[tail])
                             for name, lead, core, tail in zip(names, leads, cores, tails))
+        return names, new
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; none for a null text."""
         split = [self._split(x) if x else [] for x in texts]
-        self._learn(set().union(*split))
-        return [b"".join(map(self._pieces.__getitem__, x)) for x in split]
+        new = self._learn(set().union(*split))
+        found = [b"".join(map(self._pieces.__getitem__, x)) for x in split]
+        for i, known in enumerate((self._pieces, self._words)):
+            self._sizes[i] += _settle(known, new[i])
+        return found
+
+
+def _settle(known: dict[str, bytes], new: Iterable[str]) -> int:
+    """Forget new entries that are long, and return about how many bytes the others take."""
+    size = 0
+    for name in new:
+        if len(name) > _LONG:
+            del known[name]
+        else:
+            size += 180 + len(name) + len(known[name])
+    return size
 
 
 @lru_cache(maxsize=2)

@@ -17,21 +17,27 @@ ALPHANUMERIC = bytes(
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(32)
-_KNOWN_WORDS = 400_000
+_KNOWN_BYTES, _LONG = 48 << 20, 200  # of words kept in a task; longer words are not kept
 
 
 class WordHashes(dict):
-    """Hash of each word met so far in this worker; emptied when it holds too many."""
+    """Hash of each word met so far in this worker; emptied when it holds too much."""
+
+    size = 0
 
     def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= _LONG:
+            self[word] = value
+            self.size += 140 + len(word)
         return value
 
     def of(self, text: bytes | None, table: bytes = ASCII_LOWER) -> np.ndarray:
         """Hashes of the words of a text, split at ASCII white space after mapping its bytes by ``table``."""
         words = (text or b"").translate(table).split()
-        if len(self) > _KNOWN_WORDS:
+        if self.size > _KNOWN_BYTES:
             self.clear()
+            self.size = 0
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
