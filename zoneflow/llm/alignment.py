@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.llm.tokens import tokenizer_path
+from zoneflow.llm.words import worker_table
 from zoneflow.storage import stored
 from zoneflow.tables import read_table
 
@@ -144,12 +145,6 @@ class Aligner:
         return [None if row is None or None in row else row for row in rows]
 
 
-@lru_cache(maxsize=1)
-def aligner(first: str, second: str) -> Aligner:
-    """This worker's aligner of two tokenizer files."""
-    return Aligner(first, second)
-
-
 def _blocks(docs: DataFrame, first: str, second: str, block_links: int) -> DataFrame:
     """Blocks of aligned documents: distinct id pairs, how many documents hold each, and the documents packed."""
     kind = docs.schema["key"].dataType.simpleString()
@@ -179,7 +174,7 @@ def _blocks(docs: DataFrame, first: str, second: str, block_links: int) -> DataF
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
                 for name, words in zip(part.column(0).to_pylist(),
-                                       aligner(first, second).align(part.column(1).to_pylist())):
+                                       worker_table(Aligner, first, second).align(part.column(1).to_pylist())):
                     words = words or []
                     linked = b"".join([x[1] for x in words])
                     digest = hashlib.sha256(b";".join([x[0] for x in words])).hexdigest() if words else ""

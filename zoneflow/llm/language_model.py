@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.llm.words import mix, texts, word_hashes
+from zoneflow.llm.words import cut_batches, mix, utf8, word_hashes
 from zoneflow.storage import stored
 from zoneflow.tables import read_table
 
@@ -69,17 +69,15 @@ def _encode(docs: DataFrame, order: int, block_tokens: int) -> DataFrame:
                     pack(tokens.astype(np.uint32)))]],
                 ["block", "part", "keys", "sizes", "words", "tokens"])
 
-        for batch in batches:
+        for batch in cut_batches(batches):
             key_type = batch.column(0).type
-            parts = batch.column(2).to_pylist()
-            for names, values in texts([batch]):
-                for key, value, part in zip(names.to_pylist(), values, parts):
-                    keys, rows, size = held[part]
-                    keys.append(key)
-                    rows.append(np.concatenate([start, word_hashes().of(value), [_END]]))
-                    held[part] = (keys, rows, size + len(rows[-1]))
-                    if held[part][2] >= block_tokens:
-                        yield close(part)
+            for key, value, part in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2).to_pylist()):
+                keys, rows, size = held[part]
+                keys.append(key)
+                rows.append(np.concatenate([start, word_hashes().of(value), [_END]]))
+                held[part] = (keys, rows, size + len(rows[-1]))
+                if held[part][2] >= block_tokens:
+                    yield close(part)
         for part in held:
             if held[part][0]:
                 yield close(part)

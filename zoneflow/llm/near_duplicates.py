@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.llm.components import components
-from zoneflow.llm.words import mix, ngrams, texts, word_hashes
+from zoneflow.llm.words import cut_batches, mix, ngrams, texts, utf8, word_hashes
 from zoneflow.storage import stored
 from zoneflow.tables import read_table
 
@@ -143,11 +143,10 @@ def _confirm(rows: DataFrame, families: DataFrame, size: int, similarity: float)
     kind = rows.schema["key"].dataType.simpleString()
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, values in texts([batch]):
-                sets = pa.array([shingle_set(x, size).tobytes() for x in values], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0), sets, batch.column(2), batch.column(3)],
-                                                 ["key", "shingles", "family", "blocks"])
+        for batch in cut_batches(batches):
+            sets = pa.array([shingle_set(x, size).tobytes() for x in utf8(batch.column(1))], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), sets, batch.column(2), batch.column(3)],
+                                             ["key", "shingles", "family", "blocks"])
 
     sets = named.mapInArrow(shingles, f"key {kind}, shingles binary, family {kind}, blocks int")
     # Every block of a family meets every other one, and itself, in one task each.

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zoneflow.llm.tokens import byte_batches, codec, tokenizer_path
+from zoneflow.llm.words import cut_batches
 from zoneflow.storage import fresh_dir
 from zoneflow.tables import read_table
 
@@ -39,7 +40,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, key:
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = codec(tokenizer).encode
-        for batch in batches:
+        for batch in cut_batches(batches):
             texts, keys = batch.column(1).to_pylist(), batch.column(0)
             for a, b in byte_batches(texts):
                 ids = [x + end for x in encode(texts[a:b])]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.llm.tokens import byte_batches, codec, tokenizer_path
+from zoneflow.llm.words import cut_batches
 from zoneflow.tables import read_table
 
 
@@ -25,7 +26,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = codec(tokenizer).encode
-        for batch in batches:
+        for batch in cut_batches(batches):
             texts = batch.column(1).to_pylist()
             counts = [len(ids) // 4 for a, b in byte_batches(texts, batch_bytes) for ids in encode(texts[a:b])]
             sizes = [len((x or "").encode()) for x in texts]

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zoneflow.llm.tokens import byte_batches, codec, tokenizer_path
+from zoneflow.llm.words import cut_batches
 from zoneflow.storage import fresh_dir
 from zoneflow.tables import read_table
 
@@ -105,7 +106,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
                    "ends_low": ends.low, "ends_high": ends.high}
             return pa.RecordBatch.from_pylist([row], _arrow_schema())
 
-        for batch in batches:
+        for batch in cut_batches(batches):
             texts, names = batch.column(1).to_pylist(), batch.column(0).to_pylist()
             for a, b in byte_batches(texts):
                 new = [x + end for x in encode(texts[a:b])]

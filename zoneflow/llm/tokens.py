@@ -11,9 +11,10 @@ import os
 import re
 from array import array
 from collections.abc import Iterable
-from functools import lru_cache
 
-_KNOWN_BYTES, _LONG = 56 << 20, 200  # of pieces, and of words, kept in a task; longer ones are not kept
+from zoneflow.llm.words import worker_table
+
+_KNOWN_BYTES, _LONG = 48 << 20, 200  # of pieces, and of words, kept in a task; longer ones are not kept
 _SPACE = r"\t-\r \x85\xa0  -     　"
 #: White space that may join with its neighbours into one token.
 _RUNS = re.compile(rf"[{_SPACE}]{{2}}|[\t\x0b-\r\x85\xa0  -     　]")
@@ -124,10 +125,9 @@ def _settle(known: dict[str, bytes], new: Iterable[str]) -> int:
     return size
 
 
-@lru_cache(maxsize=2)
 def codec(path: str) -> Codec:
     """This worker's codec of a tokenizer file."""
-    return Codec(path)
+    return worker_table(Codec, path)
 
 
 def byte_batches(texts: list[str | None], most: int = 4 << 20):

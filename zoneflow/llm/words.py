@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,10 +40,21 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
-@lru_cache(maxsize=1)
+_TABLES: dict[tuple, object] = {}
+
+
+def worker_table(kind: Callable, *args):
+    """``kind(*args)``, kept for later tasks of this worker until one needs a table of another kind."""
+    key = (kind, *args)
+    if key not in _TABLES:
+        _TABLES.clear()
+        _TABLES[key] = kind(*args)
+    return _TABLES[key]
+
+
 def word_hashes() -> WordHashes:
     """This worker's known words."""
-    return WordHashes()
+    return worker_table(WordHashes)
 
 
 def mix(a: np.ndarray) -> np.ndarray:
@@ -62,7 +72,19 @@ def ngrams(words: np.ndarray, n: int) -> np.ndarray:
     return h
 
 
+def cut_batches(batches: Iterator[pa.RecordBatch], most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Batches cut to about ``most`` bytes, at least a row each, as Python needs several times their memory."""
+    for batch in batches:
+        rows = max(1, len(batch) * most // max(batch.nbytes, 1))
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
+def utf8(texts: pa.Array) -> list[bytes | None]:
+    return texts.cast(pa.binary()).to_pylist()
+
+
 def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes | None]]]:
     """Key column and UTF-8 texts of Arrow batches whose first two columns are these."""
-    for batch in batches:
-        yield batch.column(0), batch.column(1).cast(pa.binary()).to_pylist()
+    for batch in cut_batches(batches):
+        yield batch.column(0), utf8(batch.column(1))
