@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from zoneflow.plans.analytics import current_build, refresh_analytics
+from zoneflow.plans.analytics import current_build, refresh_analytics, update_analytics, zone_trades
 from zoneflow.plans.erasure import erase_customers
 from zoneflow.plans.recovery import reconcile_quarantine
 from zoneflow.sources.collection import DocumentCollection
@@ -64,6 +64,36 @@ def test_analytics_counts_like_trades_once_and_sets_the_rest_aside(spark):
     assert current_build(spark, zone) > first
 
 
+def test_updates_of_the_analytics_zone_equal_a_full_refresh(spark):
+    trades = [_trade(), _trade(SeqNo=None), _trade(SeqNo=2), _trade(), _trade(SeqNo=None, Note="x"), "{",
+              _trade(Trading_Date_DD=27), _trade(FromCurrencyAmount=2 ** 63 - 1), _trade(SeqNo=2), _trade(SeqNo=3)]
+    docs = _docs(spark, trades).selectExpr(
+        "doc_id", "load_id", "loaded_at + make_dt_interval(0, cast(conv(doc_id, 16, 10) as int) div 3) as loaded_at", "doc")
+    seen = lambda n: docs.where(docs.doc_id < f"{n:024x}")
+    zone, whole = fresh_dir(spark, "analytics-test"), fresh_dir(spark, "analytics-test")
+    with pytest.raises(ValueError):
+        update_analytics(spark, docs, zone)
+    refresh_analytics(spark, docs.limit(0), zone)
+    pairs = lambda z: sorted(map(tuple, spark.read.parquet(f"{current_build(spark, z)}/daily_pairs").collect()))
+    for n in (3, 6, 9, 10):
+        before = {r[:3]: r[3:] for r in pairs(zone)}
+        changed = {tuple(r)[:3]: tuple(r)[3:] for r in update_analytics(spark, seen(n), zone).collect()}
+        refresh_analytics(spark, seen(n), whole)
+        assert sorted(map(tuple, zone_trades(spark, zone).collect())) == sorted(map(tuple, zone_trades(spark, whole).collect()))
+        assert pairs(zone) == pairs(whole)
+        after = {r[:3]: r[3:] for r in pairs(zone)}
+        zero = (0, 0, 0)
+        assert changed == {k: tuple(x for two in zip(before.get(k, zero), v) for x in two)
+                           for k, v in after.items() if before.get(k) != v}
+        last = current_build(spark, zone)
+        assert update_analytics(spark, seen(n), zone).count() == 0 and current_build(spark, zone) == last
+    broken = docs.selectExpr("doc_id", "load_id", "loaded_at + interval 9 days as loaded_at",
+                             "if(doc = '', doc, raise_error('stopped')) as doc")
+    with pytest.raises(Exception, match="stopped"):
+        update_analytics(spark, broken, zone)
+    assert current_build(spark, zone) == last and pairs(zone) == pairs(whole)
+
+
 def test_reconciliation_loads_and_quarantines_once(spark):
     good = ",7,USD,EUR,10,9,2026-02-28,2026,2,28"
     feed = spark.createDataFrame(

@@ -2,7 +2,7 @@
 
 Each function takes a Spark session and the folder holding the zone's tables
 (``trade_lines``, ``feed_text``, ``trade_docs``, ``load_log`` as Parquet) and
-returns a DataFrame.  The last three also write tables, to a fresh scratch
+returns a DataFrame.  The last four also write tables, to a fresh scratch
 folder; to write elsewhere, call their plans with paths of your own, as for
 the jobs in ``plans`` and ``streaming`` that stage files or load collections.
 """
@@ -17,7 +17,7 @@ from zoneflow.operators import approx, checks, loadlog, raw, trades
 from zoneflow.operators.query import preview as preview_rows
 from zoneflow.operators.query import sql_view as run_sql_view
 from zoneflow.operators.upsert import compact_latest_documents
-from zoneflow.plans.analytics import refresh_analytics
+from zoneflow.plans.analytics import refresh_analytics, update_analytics
 from zoneflow.plans.erasure import erase_customers
 from zoneflow.plans.recovery import reconcile_quarantine
 from zoneflow.schemas import TRADE_EVENTS_VIEW, UPSERT_KEYS
@@ -254,6 +254,15 @@ def raw_to_analytics(spark: SparkSession, d: str) -> DataFrame:
     return refresh_analytics(spark, _docs(spark, d), fresh_dir(spark, "analytics"))
 
 
+def analytics_refresh(spark: SparkSession, d: str) -> DataFrame:
+    """Build the zone as of the middle load time, add what was loaded later, and return the totals that changed."""
+    docs, zone = _docs(spark, d), fresh_dir(spark, "analytics")
+    until = docs.select(F.expr("percentile_disc(0.5) within group (order by unix_micros(cast(loaded_at as timestamp)))"))
+    cut = F.timestamp_micros(F.lit(int(until.first()[0] or 0)))
+    refresh_analytics(spark, docs.where(F.col("loaded_at") <= cut), zone)
+    return update_analytics(spark, docs, zone)
+
+
 def quarantine_reconcile(spark: SparkSession, d: str) -> DataFrame:
     """Judge malformed and once rejected lines anew; load those that were repaired."""
     work = fresh_dir(spark, "reconcile")

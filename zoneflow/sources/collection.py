@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,8 @@ from zoneflow.schemas import DOC_TABLE_SCHEMA, FEED_SCHEMA
 
 _VERSION = re.compile(r"^version-(\d{6})$")
 _SWAP = re.compile(r"^_swap-[0-9a-f]{32}$")
+#: Writer option for files that count only once their snapshot is marked.
+NO_MARKER = ("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 DOC_COLUMNS = [f.name for f in DOC_TABLE_SCHEMA.fields]
 
 
@@ -157,11 +160,14 @@ class DocumentCollection:
         Fails, leaving the collection as it was, if a load was added or another
         rewrite finished meanwhile: ``docs`` would lack its documents.
         """
+        return self.switch_to(spark, self._writer(self._prepare(docs), "errorifexists").option(*NO_MARKER).save)
+
+    def switch_to(self, spark: SparkSession, write: Callable[[str], None]) -> str:
+        """Let ``write`` fill the next snapshot's folder, without a success marker, and make it current."""
         read = self.current_path(spark)
         loads = storage.list_dir(spark, read) if read else []
         path = self._next_path(spark)
-        (self._writer(self._prepare(docs), "errorifexists")
-         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(path))
+        write(path)
         if self.current_path(spark) != read or read and sorted(storage.list_dir(spark, read)) != sorted(loads):
             raise RuntimeError(f"{self.root} changed while it was rewritten; run the rewrite again")
         if not storage.exists(spark, f"{path}/_SUCCESS"):
