@@ -2,7 +2,7 @@
 
 Each function takes a Spark session and the folder holding the zone's tables
 (``trade_lines``, ``feed_text``, ``trade_docs``, ``load_log`` as Parquet) and
-returns a DataFrame.  The last four also write tables, to a fresh scratch
+returns a DataFrame.  The last ones also write tables, to a fresh scratch
 folder; to write elsewhere, call their plans with paths of your own, as for
 the jobs in ``plans`` and ``streaming`` that stage files or load collections.
 """
@@ -18,6 +18,7 @@ from zoneflow.operators.query import preview as preview_rows
 from zoneflow.operators.query import sql_view as run_sql_view
 from zoneflow.operators.upsert import compact_latest_documents
 from zoneflow.plans.analytics import refresh_analytics, update_analytics
+from zoneflow.plans.drift import judge_batches, summarise_batches
 from zoneflow.plans.erasure import erase_customers
 from zoneflow.plans.recovery import reconcile_quarantine
 from zoneflow.schemas import TRADE_EVENTS_VIEW, UPSERT_KEYS
@@ -263,6 +264,13 @@ def analytics_refresh(spark: SparkSession, d: str) -> DataFrame:
     return update_analytics(spark, docs, zone)
 
 
+def batch_amount_drift(spark: SparkSession, d: str) -> DataFrame:
+    """Summarise every staged batch and compare its sold amounts with those of all earlier ones."""
+    path = fresh_dir(spark, "drift") + "/summaries"
+    summarise_batches(_lines(spark, d), path)
+    return judge_batches(spark, path)
+
+
 def quarantine_reconcile(spark: SparkSession, d: str) -> DataFrame:
     """Judge malformed and once rejected lines anew; load those that were repaired."""
     work = fresh_dir(spark, "reconcile")
