@@ -90,6 +90,11 @@ def test_load_audit_records_each_file_and_failures(spark, staging, tmp_path):
     with pytest.raises(Exception):
         load_files_audited(spark, [os.path.join(staging, "2026-03-04")], coll, audit)
     assert read_audit(spark, audit).where("status = 101").count() == 1
+    assert coll.docs(spark).groupBy("load_id").count().count() == 2 and coll.docs(spark).count() == 7
+    # One bad path among good ones: they are loaded all the same, once.
+    with pytest.raises(FileNotFoundError):
+        load_files_audited(spark, [*files, os.path.join(staging, "2026-03-04")], coll, audit)
+    assert coll.docs(spark).count() == 14 and read_audit(spark, audit).count() == 6
 
 
 def test_replace_failure_leaves_previous_snapshot_readable(spark, tmp_path):

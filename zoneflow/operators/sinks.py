@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zoneflow.storage import stored
+
 
 def spread_by_folders(df: DataFrame, cols: list[str], tasks: int | None = None,
                       rows_per_task: int = 5_000_000) -> DataFrame:
@@ -25,7 +27,7 @@ def spread_by_folders(df: DataFrame, cols: list[str], tasks: int | None = None,
     them, so the list broadcast back to the write is bounded.
     """
     spark = df.sparkSession
-    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = stored(df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows")), "folder-sizes")
     total = counts.agg(F.sum("_rows")).first()[0] or 0
     n = tasks or max(spark.sparkContext.defaultParallelism, math.ceil(total / rows_per_task))
     fair = max(1, math.ceil(total / n))

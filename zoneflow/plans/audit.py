@@ -1,8 +1,7 @@
 """The load audit table: one row per load attempt.
 
-Rows are appended, never rewritten: each attempt writes its row to its own
-folder ``attempt=<load id>``, so concurrent loads never share an output
-folder.  A failed load records status 101 before its error is re-raised, so
+Rows are appended, never rewritten: each write of attempts has a folder of its
+own, ``attempt=<load id>``, so concurrent loads never share one.  A failed load records status 101 before its error is re-raised, so
 the table shows every attempt.
 """
 
@@ -29,10 +28,11 @@ AUDIT_SCHEMA = T.StructType([
 
 
 def append_audit(spark: SparkSession, audit_path: str, results: list[LoadResult]) -> None:
-    for r in results:
-        row = (r.load_id, r.source, r.n_rows, r.n_malformed, r.status, float(r.seconds), r.write_tag, r.started_at)
-        (spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode("errorifexists")
-         .parquet(f"{audit_path.rstrip('/')}/attempt={r.load_id}"))
+    """Add the rows of one or several loads, in a folder named for the first."""
+    rows = [(r.load_id, r.source, r.n_rows, r.n_malformed, r.status, float(r.seconds), r.write_tag, r.started_at)
+            for r in results]
+    (spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("errorifexists")
+     .parquet(f"{audit_path.rstrip('/')}/attempt={results[0].load_id}"))
 
 
 def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:

@@ -107,6 +107,7 @@ def quarantine_malformed_lines(spark: SparkSession, feed: DataFrame, collection:
 
 
 _LINE = ["file_name", "line_no"]
+_BROADCAST_LINES = 500_000  # under 50 MB of file names and line numbers
 _REPAIR = "repair-"  # load ids of repaired lines start with it
 
 
@@ -126,16 +127,21 @@ def reconcile_quarantine(spark: SparkSession, feed: DataFrame, rejects: DataFram
     lines already quarantined are known by the same two, so another run adds
     neither twice.  Run one reconciliation at a time.
     """
-    seen = rejects.groupBy(*_LINE).agg(F.count_distinct("load_id").alias("n_loads"),
-                                       F.max("rejected_at").alias("last_rejected_at"))
+    seen = storage.stored(rejects.groupBy(*_LINE).agg(F.count_distinct("load_id").alias("n_loads"),
+                                                      F.max("rejected_at").alias("last_rejected_at")), "rejected-lines")
     blank = F.coalesce(is_blank(F.col("line")), F.lit(True))
     lines = feed.select(*_LINE, "line", blank.alias("blank"), split_typed("line").alias("typed"))
     malformed = ~F.col("blank") & F.col("typed._corrupt").isNotNull()
+    # Most lines are neither malformed nor in the log: they are left out where they are read.
+    keys = seen.select(*_LINE)
+    logged = feed.join(F.broadcast(keys) if keys.count() <= _BROADCAST_LINES else keys, _LINE, "left_semi")
+    known = logged.select(*_LINE, "line", blank.alias("blank"), split_typed("line").alias("typed")).where(~malformed)
+    concerned = lines.where(malformed).unionByName(known)
     rejected = F.col("n_loads").isNotNull()
     outcome = (F.when(malformed & ~rejected, "new").when(malformed, "open").when(F.col("blank"), "gone")
                .otherwise("repaired"))
     judged = storage.stored(
-        lines.join(seen, _LINE, "left").where(malformed | rejected)
+        concerned.join(seen, _LINE, "left")
         .select(*_LINE, outcome.alias("outcome"), "line", F.coalesce("n_loads", F.lit(0)).alias("n_loads"),
                 "last_rejected_at", *[F.col(f"typed.{c}").alias(c) for c in FEED_COLUMNS]), "judged-lines")
     _load_repaired(spark, judged.where("outcome = 'repaired'"), collection)

@@ -117,12 +117,12 @@ class DocumentCollection:
     def _layout(self) -> tuple[str, ...]:
         return self.partition_by or ("load_id",)
 
-    def _prepare(self, docs: DataFrame) -> DataFrame:
+    def _prepare(self, docs: DataFrame, move: bool = True) -> DataFrame:
         # Times without a zone are read in the session's zone, so they come back as they were.
         rows = docs.select(*DOC_COLUMNS).withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
         if not self.partition_by:
             # One writer per load, a large load split by its size: files follow the size of the data.
-            return rows.hint("rebalance", "load_id")
+            return rows.hint("rebalance", "load_id") if move else rows
         from zoneflow.operators.sinks import spread_by_folders
 
         fields = declared_fields("doc", self.schema)
@@ -135,20 +135,21 @@ class DocumentCollection:
         return rows.write.mode(mode).partitionBy(*self._layout()).format(self.file_format)
 
     def append(self, spark: SparkSession, docs: DataFrame, load_id: str | None = None,
-               replay: bool = False) -> None:
+               replay: bool = False, as_read: bool = False) -> None:
         """Add the documents of one load to the current snapshot, keeping every existing one.
 
         Without a folder layout the load goes to its own ``load_id=<id>``
         folder; ``replay=True`` overwrites that folder, so writing the same
         load again (a replayed stream batch) leaves one copy.  Without a
-        ``load_id`` the rows may belong to any number of loads.
+        ``load_id`` the rows may belong to any number of loads; ``as_read``
+        writes them from the tasks they are in, for loads of few files each.
         """
         path = self.ensure_snapshot(spark)
         rows = docs.select(*[c for c in DOC_COLUMNS if c != "load_id"])
         mode = "overwrite" if replay else "errorifexists"
         while path is not None:
             if self.partition_by or load_id is None:
-                self._writer(self._prepare(docs), "append").save(path)
+                self._writer(self._prepare(docs, move=not as_read), "append").save(path)
             else:
                 rows.write.mode(mode).format(self.file_format).save(f"{path}/load_id={load_id}")
             current = self.current_path(spark)
