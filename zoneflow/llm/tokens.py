@@ -14,7 +14,8 @@ from collections.abc import Iterable
 
 from zoneflow.llm.words import worker_table
 
-_KNOWN_BYTES, _LONG = 48 << 20, 200  # of pieces, and of words, kept in a task; longer ones are not kept
+_KNOWN_BYTES = (64 << 20, 112 << 20)  # of pieces and of words kept in a task
+_LONG = 200  # letters; longer ones are not kept
 _SPACE = r"\t-\r \x85\xa0  -     　"
 #: White space that may join with its neighbours into one token.
 _RUNS = re.compile(rf"[{_SPACE}]{{2}}|[\t\x0b-\r\x85\xa0  -     　]")
@@ -71,7 +72,7 @@ class Codec:
     def _learn(self, pieces: set[str]) -> tuple[Iterable[str], Iterable[str]]:
         """Encode new pieces: each distinct plain word, ending or other piece once.  Returns new pieces and words."""
         for i, known in enumerate((self._pieces, self._words)):
-            if self._sizes[i] > _KNOWN_BYTES:
+            if self._sizes[i] > _KNOWN_BYTES[i]:
                 known.clear()
                 self._sizes[i] = 0
         # Parallel lists rather than tuples: the garbage collector need not follow a million of them.
