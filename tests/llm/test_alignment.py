@@ -19,13 +19,14 @@ def expected(rows):
     """Results of :func:`alignment.align_documents` from whole texts."""
     from sentencepiece import SentencePieceProcessor
     from tokenizers import Tokenizer
-    from tokenizers.decoders import ByteLevel
 
     first = Tokenizer.from_file(tokenizer_path(FILES[0]))
     first.encode_special_tokens = True
     second = SentencePieceProcessor(model_file=tokenizer_path(FILES[1]))
-    letters = alignment._byte_letters()
-    assert ByteLevel().decode([next(c for c, x in letters.items() if x == b) for b in "é\n ".encode()]) == "é\n "
+    # Byte-level vocabularies write a byte that shows as itself, the others in order from U+0100 on.
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    letters = {chr(x): x for x in shown} | {chr(0x100 + i): x for i, x in enumerate(
+        x for x in range(0x100) if x not in shown)}
     found, counts = {}, Counter()
     for key, text in rows:
         one, b = first.encode(" " + (text or ""), add_special_tokens=False), second.encode(text or "")

@@ -19,7 +19,6 @@ import re
 from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -66,23 +65,17 @@ def shared_cuts(first: list[int], second: list[int]) -> list[Group]:
     return groups
 
 
-def links(first: list[int], second: list[int], group: Group) -> Iterator[tuple[int, int]]:
-    """Pairs of tokens in a group whose bytes overlap."""
-    a, b, c, d = group
-    while a < b and c < d:
-        yield a, c
-        if first[a] <= second[c]:
+def links(first: list[int], second: list[int]) -> list[tuple[int, int]]:
+    """Pairs of tokens whose bytes overlap, from the ends of both tokenizers' tokens."""
+    found, a, c, last = [], 0, 0, len(first)
+    while a < last:
+        found.append((a, c))
+        end, other = first[a], second[c]
+        if end <= other:
             a += 1
-        else:
+        if other <= end:
             c += 1
-
-
-@lru_cache(maxsize=1)
-def _byte_letters() -> dict[str, int]:
-    """The letter that byte-level vocabularies write for each byte: itself if it shows, else one from U+0100 on."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [x for x in range(0x100) if x not in shown]
-    return {chr(x): x for x in shown} | {chr(0x100 + i): x for i, x in enumerate(hidden)}
+    return found
 
 
 class Aligner:
@@ -96,12 +89,12 @@ class Aligner:
         self._first = Tokenizer.from_file(first)
         self._first.encode_special_tokens = True  # their strings in a text are ordinary text
         self._second = SentencePieceProcessor(model_file=second)
-        self._first_bytes = {i: bytes(map(_byte_letters().__getitem__, token))
-                             for token, i in self._first.get_vocab().items()}
+        # Every letter of a byte-level token stands for one byte.
+        self._first_sizes = {i: len(token) for token, i in self._first.get_vocab().items()}
         piece = lambda i: self._second.id_to_piece(i)
         self._second_bytes = [bytes([int(piece(i)[3:5], 16)]) if self._second.is_byte(i)
                               else piece(i).replace("▁", " ").encode() for i in range(self._second.vocab_size())]
-        self._digits = [str(i) for i in range(max(*self._first_bytes, len(self._second_bytes)) + 1)]
+        self._digits = [str(i) for i in range(max(*self._first_sizes, len(self._second_bytes)) + 1)]
         # Encoded in front of each word, a line end keeps the model from adding a space of its own.
         self._lead = len(self._second.encode("\n"))
         self._known: dict[str, tuple | None] = {}
@@ -109,14 +102,15 @@ class Aligner:
 
     def _align(self, word: str, a: list[int], b: list[int]) -> tuple | None:
         """Groups as text, links as packed id pairs, and both token counts; None where the bytes differ."""
-        mine, other = [self._first_bytes[i] for i in a], [self._second_bytes[i] for i in b]
-        if not b"".join(mine) == b"".join(other) == word.encode():
+        raw, other = word.encode(), [self._second_bytes[i] for i in b]
+        ends = list(accumulate([self._first_sizes[i] for i in a])), list(accumulate(map(len, other)))
+        # A byte-level vocabulary gives every text back; its length shows that none of it was left out.
+        if b"".join(other) != raw or ends[0][-1] != len(raw):
             return None
-        ends = list(accumulate(map(len, mine))), list(accumulate(map(len, other)))
         groups = shared_cuts(*ends)
         first, second = [self._digits[i] for i in a], [self._digits[i] for i in b]
         said = ";".join([f"{','.join(first[i:j])}|{','.join(second[k:m])}" for i, j, k, m in groups])
-        pairs = [a[i] << 32 | b[j] for group in groups for i, j in links(*ends, group)]
+        pairs = [a[i] << 32 | b[j] for i, j in links(*ends)]
         return said.encode(), array("q", pairs).tobytes(), len(a), len(b), len(groups)
 
     def align(self, texts: list[str | None]) -> list[list[tuple] | None]:
