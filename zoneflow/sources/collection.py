@@ -161,10 +161,14 @@ class DocumentCollection:
         Fails, leaving the collection as it was, if a load was added or another
         rewrite finished meanwhile: ``docs`` would lack its documents.
         """
-        return self.switch_to(spark, self._writer(self._prepare(docs), "errorifexists").option(*NO_MARKER).save)
+        return self.switch_to(spark, lambda path: (
+            self._writer(self._prepare(docs), "errorifexists").option(*NO_MARKER).save(path)))
 
     def switch_to(self, spark: SparkSession, write: Callable[[str], None]) -> str:
-        """Let ``write`` fill the next snapshot's folder, without a success marker, and make it current."""
+        """Let ``write`` fill the next snapshot's folder, without a success marker, and make it current.
+
+        Changes of the collection are noticed from when ``write`` is called.
+        """
         read = self.current_path(spark)
         loads = storage.list_dir(spark, read) if read else []
         path = self._next_path(spark)
