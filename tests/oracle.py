@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["trade_lines", "feed_text", "trade_docs", "load_log"]
+TABLES = ["trade_lines", "feed_text", "trade_docs", "load_log", "reject_log"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

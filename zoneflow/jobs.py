@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions import tags
 from zoneflow.operators import approx, checks, loadlog, raw, trades
+from zoneflow.operators.cross_rates import daily_cross_rates as fit_daily_cross_rates
 from zoneflow.operators.query import preview as preview_rows
 from zoneflow.operators.query import sql_view as run_sql_view
 from zoneflow.operators.upsert import compact_latest_documents
 from zoneflow.plans.analytics import refresh_analytics, update_analytics
+from zoneflow.plans.bundles import load_bundles
 from zoneflow.plans.drift import judge_batches, summarise_batches
 from zoneflow.plans.erasure import erase_customers
+from zoneflow.plans.export import export_customers
 from zoneflow.plans.recovery import reconcile_quarantine
+from zoneflow.plans.upgrade import upgrade_documents
 from zoneflow.schemas import TRADE_EVENTS_VIEW, UPSERT_KEYS
 from zoneflow.sources.collection import DocumentCollection, declared_reading, inferred_reading
 from zoneflow.storage import fresh_dir
@@ -60,6 +64,10 @@ def daily_rate_stats(spark: SparkSession, d: str) -> DataFrame:
     return trades.daily_rate_stats(_lines(spark, d))
 
 
+def daily_cross_rates(spark: SparkSession, d: str) -> DataFrame:
+    return fit_daily_cross_rates(_lines(spark, d))
+
+
 def rate_outliers(spark: SparkSession, d: str) -> DataFrame:
     return trades.rate_outliers(_lines(spark, d))
 
@@ -250,6 +258,26 @@ def customer_erasure(spark: SparkSession, d: str) -> DataFrame:
                            f"{work}/erased")
 
 
+EXPORTED_CUSTOMERS = [3, 17]
+
+
+def customer_data_export(spark: SparkSession, d: str) -> DataFrame:
+    """Every record held on ``EXPORTED_CUSTOMERS``, written as an export for each."""
+    return export_customers(spark, EXPORTED_CUSTOMERS, fresh_dir(spark, "exports") + "/customers", _lines(spark, d),
+                            _feed(spark, d), read_table(spark, d, "reject_log"), _docs(spark, d))
+
+
+def customer_day_documents(spark: SparkSession, d: str) -> DataFrame:
+    """Load the staged trades as one document per customer and trade date parts."""
+    return load_bundles(spark, _lines(spark, d), DocumentCollection(fresh_dir(spark, "bundles") + "/raw"))
+
+
+def raw_upgrade_documents(spark: SparkSession, d: str) -> DataFrame:
+    """Rewrite the raw documents in the declared form and tell what was lost."""
+    work = fresh_dir(spark, "upgrade")
+    return upgrade_documents(spark, _docs(spark, d), DocumentCollection(f"{work}/raw"), f"{work}/aside")
+
+
 def raw_to_analytics(spark: SparkSession, d: str) -> DataFrame:
     """Build the analytics zone from the raw collection and return its trades."""
     return refresh_analytics(spark, _docs(spark, d), fresh_dir(spark, "analytics"))
