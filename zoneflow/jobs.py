@@ -9,6 +9,8 @@ the jobs in ``plans`` and ``streaming`` that stage files or load collections.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,9 @@ from zoneflow.plans.export import export_customers
 from zoneflow.plans.recovery import reconcile_quarantine
 from zoneflow.plans.upgrade import upgrade_documents
 from zoneflow.schemas import TRADE_EVENTS_VIEW, UPSERT_KEYS
+from zoneflow.sources.clustered import clustered_scan, clustered_write
 from zoneflow.sources.collection import DocumentCollection, declared_reading, inferred_reading
+from zoneflow.sources.typed import typed_reading
 from zoneflow.storage import fresh_dir
 from zoneflow.tables import read_table
 
@@ -214,6 +218,11 @@ def collection_scan_inferred(spark: SparkSession, d: str) -> DataFrame:
     return inferred_reading(_docs(spark, d), INFERRED_FIELDS)
 
 
+def collection_scan_typed(spark: SparkSession, d: str) -> DataFrame:
+    """Every raw document with all its fields, typed as all documents together allow."""
+    return typed_reading(_docs(spark, d))
+
+
 def read_back_trade_events(spark: SparkSession, d: str) -> DataFrame:
     return run_sql_view(spark, declared_reading(_docs(spark, d)), TRADE_EVENTS_VIEW,
                         f"SELECT * FROM {TRADE_EVENTS_VIEW} WHERE CustomerId > 10")
@@ -258,6 +267,13 @@ def customer_erasure(spark: SparkSession, d: str) -> DataFrame:
                            f"{work}/erased")
 
 
+def customer_day_scan(spark: SparkSession, d: str) -> DataFrame:
+    """Store the raw documents along a curve over customer and day; read a block of customers' first week of April."""
+    path = fresh_dir(spark, "curve") + "/docs"
+    clustered_write(_docs(spark, d), path)
+    return clustered_scan(spark, path, customers=(11, 40), days=(dt.date(2026, 4, 1), dt.date(2026, 4, 7)))
+
+
 EXPORTED_CUSTOMERS = [3, 17]
 
 
