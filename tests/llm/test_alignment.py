@@ -6,6 +6,8 @@ import hashlib
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import numpy as np
+
 from zoneflow.llm import alignment
 from zoneflow.llm.tokens import tokenizer_path
 
@@ -76,8 +78,16 @@ def test_alignment_equals_that_of_whole_texts(spark, corpus):
 
 
 def test_cuts_are_all_shared_ends():
+    groups = lambda *ends, **leaf: [tuple(x) for x in alignment.shared_cuts(*map(np.array, ends), **leaf).tolist()]
     first, second = [2, 3, 5, 9, 12, 13, 20], [1, 3, 4, 9, 10, 11, 13, 15, 20]
-    assert alignment.shared_cuts(first, second) == [(0, 2, 0, 2), (2, 4, 2, 4), (4, 6, 4, 7), (6, 7, 7, 9)]
     same = list(range(1, 200))
-    assert alignment.shared_cuts(same, same) == [(i, i + 1, i, i + 1) for i in range(199)]
-    assert alignment.shared_cuts([4, 5], [1, 2, 5]) == [(0, 2, 0, 3)]
+    for leaf in (1, 4, 4096):
+        assert groups(first, second, leaf=leaf) == [(0, 2, 0, 2), (2, 4, 2, 4), (4, 6, 4, 7), (6, 7, 7, 9)]
+        assert groups(same, same, leaf=leaf) == [(i, i + 1, i, i + 1) for i in range(199)]
+        assert groups([4, 5], [1, 2, 5], leaf=leaf) == [(0, 2, 0, 3)]
+    draw = np.random.default_rng(3)
+    for share in (0.9, 0.3, 0.01):
+        one, two = [np.append(np.flatnonzero(draw.random(5000) < share), 5000) for _ in range(2)]
+        ends = np.intersect1d(one, two)
+        want = [(int((one <= x).sum()), int((two <= x).sum())) for x in ends]
+        assert all([(b, d) for _, b, _, d in groups(one, two, leaf=leaf)] == want for leaf in (1, 50, 4096))

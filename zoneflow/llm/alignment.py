@@ -16,10 +16,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from array import array
-from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -39,43 +37,42 @@ _START = re.compile(r"(?<=\S)(?=[ \n])")
 #: Texts with white space other than single spaces and line ends.
 _UNUSUAL = re.compile(r"\s\s|[^\S \n]")
 _KNOWN_BYTES, _LONG = 96 << 20, 200  # of words kept in a task; longer words are not kept
+_TOGETHER = 1 << 19  # characters of words aligned at a time
 
-Group = tuple[int, int, int, int]  # from and to among the first tokenizer's tokens, then the second's
-
-
-def shared_cuts(first: list[int], second: list[int]) -> list[Group]:
+def shared_cuts(first: np.ndarray, second: np.ndarray, leaf: int = 4096) -> np.ndarray:
     """Smallest groups of tokens that cover the same bytes, from the ascending ends of both tokenizers' tokens.
 
-    Both lists end at the same byte.
+    One row per group: from and to among the first tokenizer's tokens, then the
+    second's.  Both end at the same byte.  A stretch of over ``leaf`` tokens is cut
+    at the common end nearest to its middle; in a shorter one, or one without
+    such an end, all ends are looked up at once.
     """
-    groups, open_ = [], [(0, len(first), 0, len(second))]
+    ends, open_ = [np.zeros((1, 2), np.int64)], [(0, len(first), 0, len(second))]
     while open_:
         a, b, c, d = open_.pop()
-        middle = (a + b - 2) // 2
-        # The last token's end closes the stretch and is no cut within it.
-        for away in range(b - a if d - c > 1 else 0):
-            at = middle + (away + 1) // 2 * (1 if away % 2 else -1)
-            if a <= at < b - 1:
-                other = bisect_left(second, first[at], c, d - 1)
-                if other < d - 1 and second[other] == first[at]:
-                    open_ += [(at + 1, b, other + 1, d), (a, at + 1, c, other + 1)]
-                    break
+        middle, width = (a + b) // 2, 64 if b - a > leaf else b - a
+        while True:
+            low, high = max(a, middle - width), min(b, middle + width + 1)
+            at = c + np.searchsorted(second[c:d], first[low:high])
+            common = np.flatnonzero(second[at] == first[low:high])
+            if width >= b - a or len(common) and low + common[0] < b - 1:
+                break
+            width *= 8
+        if width >= b - a:
+            ends.append(np.column_stack([low + common, at[common]]) + 1)
         else:
-            groups.append((a, b, c, d))
-    return groups
+            near = common[np.argmin(np.abs(low + common - middle))]
+            cut = low + near + 1, at[near] + 1
+            open_ += [(cut[0], b, cut[1], d), (a, cut[0], c, cut[1])]
+    ends = np.concatenate(ends)
+    return np.column_stack([ends[:-1, 0], ends[1:, 0], ends[:-1, 1], ends[1:, 1]])
 
 
-def links(first: list[int], second: list[int]) -> list[tuple[int, int]]:
-    """Pairs of tokens whose bytes overlap, from the ends of both tokenizers' tokens."""
-    found, a, c, last = [], 0, 0, len(first)
-    while a < last:
-        found.append((a, c))
-        end, other = first[a], second[c]
-        if end <= other:
-            a += 1
-        if other <= end:
-            c += 1
-    return found
+def links(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens whose bytes overlap, as places in both lists of ends, and where each overlap ends."""
+    ends = np.sort(np.concatenate([first, second]), kind="stable")  # quick for two ascending runs
+    ends = ends[np.diff(ends, prepend=-1) > 0]
+    return np.searchsorted(first, ends), np.searchsorted(second, ends), ends
 
 
 class Aligner:
@@ -90,28 +87,85 @@ class Aligner:
         self._first.encode_special_tokens = True  # their strings in a text are ordinary text
         self._second = SentencePieceProcessor(model_file=second)
         # Every letter of a byte-level token stands for one byte.
-        self._first_sizes = {i: len(token) for token, i in self._first.get_vocab().items()}
+        vocabulary = self._first.get_vocab()
+        self._first_sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._first_sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         piece = lambda i: self._second.id_to_piece(i)
         self._second_bytes = [bytes([int(piece(i)[3:5], 16)]) if self._second.is_byte(i)
                               else piece(i).replace("▁", " ").encode() for i in range(self._second.vocab_size())]
-        self._digits = [str(i) for i in range(max(*self._first_sizes, len(self._second_bytes)) + 1)]
+        self._second_sizes = np.array([len(x) for x in self._second_bytes], np.int64)
+        # Each id in decimal digits, with room for the sign after it.
+        said = [str(i).encode() for i in range(max(len(self._first_sizes), len(self._second_bytes)))]
+        self._digits = np.array(said, f"S{len(said[-1]) + 1}").view(np.uint8).reshape(len(said), -1)
+        self._n_digits = np.array([len(x) for x in said])
         # Encoded in front of each word, a line end keeps the model from adding a space of its own.
         self._lead = len(self._second.encode("\n"))
         self._known: dict[str, tuple | None] = {}
         self._size = 0
 
-    def _align(self, word: str, a: list[int], b: list[int]) -> tuple | None:
-        """Groups as text, links as packed id pairs, and both token counts; None where the bytes differ."""
-        raw, other = word.encode(), [self._second_bytes[i] for i in b]
-        ends = list(accumulate([self._first_sizes[i] for i in a])), list(accumulate(map(len, other)))
+    def _first_ids(self, words: list[str], size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words under the first tokenizer, and how many are each word's."""
+        encode = lambda texts: [x.ids for x in self._first.encode_batch_fast(texts, add_special_tokens=False)]
+        # Words are encoded faster in a row. White space at a word's end could join what follows.
+        rows, start = [], 0
+        for i, word in enumerate(words, 1):
+            if i - start == 64 or i == len(words) or word[-1:].isspace():
+                rows.append("".join(words[start:i]))
+                start = i
+        ids = np.fromiter(chain.from_iterable(encode(rows)), np.int64)
+        ends, wanted = np.cumsum(self._first_sizes[ids]), np.cumsum(size)
+        places = np.searchsorted(ends, wanted)
+        if len(ends) and ends[-1] == wanted[-1] and (ends[places] == wanted).all():
+            return ids, np.diff(places + 1, prepend=0)
+        each = encode(words)
+        return np.fromiter(chain.from_iterable(each), np.int64), np.fromiter(map(len, each), np.int64, len(each))
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, ...]:
+        """Ids of all words under both tokenizers, numbers of ids of each word, sizes, and which words both give back."""
+        raw = [x.encode() for x in words]
+        size = np.fromiter(map(len, raw), np.int64, len(raw))
+        a, n_a = self._first_ids(words, size)
+        two = [x[self._lead:] for x in self._second.encode(["\n" + x for x in words], num_threads=1)]
+        b, n_b = np.fromiter(chain.from_iterable(two), np.int64), np.fromiter(map(len, two), np.int64, len(two))
         # A byte-level vocabulary gives every text back; its length shows that none of it was left out.
-        if b"".join(other) != raw or ends[0][-1] != len(raw):
-            return None
-        groups = shared_cuts(*ends)
-        first, second = [self._digits[i] for i in a], [self._digits[i] for i in b]
-        said = ";".join([f"{','.join(first[i:j])}|{','.join(second[k:m])}" for i, j, k, m in groups])
-        pairs = [a[i] << 32 | b[j] for i, j in links(*ends)]
-        return said.encode(), array("q", pairs).tobytes(), len(a), len(b), len(groups)
+        lengths, ends = np.concatenate([[0], np.cumsum(self._first_sizes[a])]), np.cumsum(n_a)
+        good = lengths[ends] - lengths[ends - n_a] == size
+        if b"".join([self._second_bytes[i] for i in chain.from_iterable(two)]) != b"".join(raw):
+            good &= [b"".join([self._second_bytes[i] for i in x]) == y for x, y in zip(two, raw)]
+        return a, b, n_a, n_b, size, good
+
+    def _align(self, words: list[str]) -> Iterator[tuple | None]:
+        """For each word its groups as text, links as packed id pairs, and numbers of tokens and groups.
+
+        None where the bytes differ.  The words are aligned as one text, as each ends
+        with a token of both.
+        """
+        a, b, n_a, n_b, size, good = self._encode(words)
+        a, b = a[np.repeat(good, n_a)], b[np.repeat(good, n_b)]
+        n_a, n_b, ends = n_a[good], n_b[good], np.cumsum(size[good])
+        first, second = np.cumsum(self._first_sizes[a]), np.cumsum(self._second_sizes[b])
+        groups = shared_cuts(first, second)
+        one, two, overlaps = links(first, second)
+        pairs = (a[one] << 32 | b[two]).tobytes()
+        # Groups in a row, each with the first tokenizer's tokens before the second's.
+        ids, signs = np.empty(len(a) + len(b), np.int64), np.full(len(a) + len(b), ord(","), np.uint8)
+        ids[np.arange(len(a)) + np.repeat(groups[:, 2], groups[:, 1] - groups[:, 0])] = a
+        ids[np.arange(len(b)) + np.repeat(groups[:, 1], groups[:, 3] - groups[:, 2])] = b
+        signs[groups[:, 1] + groups[:, 2] - 1] = ord("|")
+        signs[groups[:, 1] + groups[:, 3] - 1] = ord(";")
+        digits, n_digits = self._digits[ids], self._n_digits[ids]
+        digits[np.arange(len(ids)), n_digits] = signs
+        said = digits[np.arange(digits.shape[1]) <= n_digits[:, None]].tobytes()
+        letters = np.cumsum(n_digits + 1)[np.cumsum(n_a + n_b) - 1].tolist()
+        linked = (8 * np.searchsorted(overlaps, ends, "right")).tolist()
+        n_groups = np.diff(np.searchsorted(first[groups[:, 1] - 1], ends, "right"), prepend=0).tolist()
+        found = zip([0, *letters], letters, [0, *linked], linked, n_a.tolist(), n_b.tolist(), n_groups)
+        for fine in good.tolist():
+            if fine:
+                i, j, k, m, *counts = next(found)
+                yield said[i:j], pairs[k:m], *counts
+            else:
+                yield None
 
     def align(self, texts: list[str | None]) -> list[list[tuple] | None]:
         """For each text its words' alignments, after a space put before it; None where there are no tokens."""
@@ -127,11 +181,12 @@ class Aligner:
             self._known = {x: self._known[x] for x in words if x in self._known}
             self._size = 500 * len(self._known)
         new = list(words.difference(self._known))
-        found = self._first.encode_batch_fast(new, add_special_tokens=False)
-        others = self._second.encode(["\n" + x for x in new], num_threads=1)
-        for word, a, b in zip(new, found, others):
-            aligned = self._known[word] = self._align(word, a.ids, b[self._lead:])
-            self._size += 400 + sum(map(len, aligned[:2])) if aligned and len(word) <= _LONG else 200
+        sizes = np.cumsum([len(x) for x in new]) // _TOGETHER
+        for _, part in groupby(range(len(new)), sizes.__getitem__):
+            part = [new[i] for i in part]
+            for word, aligned in zip(part, self._align(part)):
+                self._known[word] = aligned
+                self._size += 400 + len(aligned[0]) + len(aligned[1]) if aligned and len(word) <= _LONG else 200
         rows = [[self._known[x] for x in words] if text else None for text, words in zip(texts, split)]
         for word in new:
             if len(word) > _LONG:
@@ -171,7 +226,7 @@ def _blocks(docs: DataFrame, first: str, second: str, block_links: int) -> DataF
                                        worker_table(Aligner, first, second).align(part.column(1).to_pylist())):
                     words = words or []
                     linked = b"".join([x[1] for x in words])
-                    digest = hashlib.sha256(b";".join([x[0] for x in words])).hexdigest() if words else ""
+                    digest = hashlib.sha256(b"".join([x[0] for x in words])[:-1]).hexdigest() if words else ""
                     rows.append((name, *[sum([x[i] for x in words]) for i in (2, 3, 4)], len(linked) // 8, digest))
                     packed.append(linked)
                     held += len(linked) // 8
