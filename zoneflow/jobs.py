@@ -25,6 +25,7 @@ from zoneflow.plans.bundles import load_bundles
 from zoneflow.plans.drift import judge_batches, summarise_batches
 from zoneflow.plans.erasure import erase_customers
 from zoneflow.plans.export import export_customers
+from zoneflow.plans.heavy_keys import heaviest_keys, sketch_batches
 from zoneflow.plans.recovery import reconcile_quarantine
 from zoneflow.plans.upgrade import upgrade_documents
 from zoneflow.schemas import TRADE_EVENTS_VIEW, UPSERT_KEYS
@@ -315,6 +316,13 @@ def batch_amount_drift(spark: SparkSession, d: str) -> DataFrame:
     return judge_batches(spark, path)
 
 
+def period_heavy_keys(spark: SparkSession, d: str) -> DataFrame:
+    """Sketch the shuffle keys of every staged batch, then find the heaviest of April 2026 from the sketches."""
+    path = fresh_dir(spark, "heavy-keys") + "/sketches"
+    sketch_batches(_lines(spark, d), path)
+    return heaviest_keys(spark, path, "2026-04-01", "2026-04-30")
+
+
 def quarantine_reconcile(spark: SparkSession, d: str) -> DataFrame:
     """Judge malformed and once rejected lines anew; load those that were repaired."""
     work = fresh_dir(spark, "reconcile")
