@@ -335,6 +335,30 @@ def test_replay_resumes_after_a_stop_and_matches_one_run(spark, tmp_path):
     assert repeated == once and got(coll_b) == got(coll_a)
 
 
+def test_replay_into_buckets_counts_and_keeps_the_last_row_of_each_key(spark, tmp_path):
+    from zoneflow.plans.upserts import replay_batches
+    from zoneflow.sources.keyed import KeyedCollection
+
+    rows = [("b1", 1, 1, 2026), ("b1", 2, 1, 2026), ("b1", 3, None, 2026), ("b2", 4, 1, 2026), ("b2", 5, None, 2026),
+            ("b3", 6, 2, None)]
+    batches = spark.createDataFrame(rows, "batch_date string, SeqNo int, CustomerId int, Trading_Date_YYYY int").selectExpr(
+        "*", "'USD' FromCurrency", "'EUR' ToCurrency", "1 FromCurrencyAmount", "1 ToCurrencyAmount", "'d' Trading_Date",
+        "3 Trading_Date_MM", "1 Trading_Date_DD")
+    coll = KeyedCollection(str(tmp_path / "raw"), buckets=2)
+
+    def run(data):
+        out = replay_batches(spark, data, coll, str(tmp_path / "progress"), str(tmp_path / "work"))
+        return sorted(tuple(r) for r in out.collect())
+
+    run(batches.where("batch_date = 'b1'"))
+    want = [("b1", 2, 0, 2), ("b2", 2, 2, 2), ("b3", 1, 0, 3)]
+    assert run(batches) == want
+    # Stopped between the upsert of b2 and its marker: the counts stay those taken before it.
+    (tmp_path / "progress" / "_completed-b2").unlink()
+    assert run(batches) == want
+    assert sorted((r["SeqNo"], r["CustomerId"]) for r in coll.read(spark).collect()) == [(4, 1), (5, None), (6, 2)]
+
+
 def test_loads_and_rewrites_at_the_same_time_lose_nothing(spark, tmp_path, monkeypatch):
     coll = DocumentCollection(str(tmp_path / "raw"))
 
