@@ -125,3 +125,21 @@ def test_previous_distinct_matches_brute_force(spark):
         vals = sorted({s for k, s in rows if k == f and s is not None})
         for i, s in enumerate(vals):
             assert got[(f, s)] == (vals[i - 1] if i else None)
+
+
+def test_keys_of_a_repartition_are_counted_in_more_tasks_than_it_has_partitions(spark):
+    from zoneflow.operators.checks import hash_repartition_report
+
+    lines = spark.range(200).selectExpr("cast(id % 50 as int) customer_id", "'2026-03-01' trading_date",
+                                        "'USD' from_currency", "'EUR' to_currency")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "7"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        report = hash_repartition_report(lines)
+        assert report.rdd.getNumPartitions() == 7
+        assert {tuple(r)[4:] for r in report.collect()} == {(4, 1, 3)} and report.count() == 50
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -124,7 +124,8 @@ def hash_repartition_report(lines: DataFrame, n: int = 3) -> DataFrame:
     keys = STAGED_SHUFFLE_KEYS
     placed = hash_repartition(lines, keys, n).select(*keys, F.spark_partition_id().alias("_p"))
     all_parts = placed.select(F.count_distinct("_p").cast("long")).scalar()
-    return (placed.groupBy(*keys)
+    # Counted in as many tasks as the data needs: the n partitions would each hold all their keys in memory.
+    return (placed.repartition(*keys).groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("_p").cast("long").alias("key_partitions"))
             .withColumn("all_partitions", all_parts))
 
