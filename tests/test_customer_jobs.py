@@ -14,7 +14,7 @@ from tests.oracle import duck
 from zoneflow import jobs
 from zoneflow.operators.cross_rates import daily_cross_rates
 from zoneflow.plans.bundles import BUNDLE_SCHEMA, load_bundles
-from zoneflow.plans.export import CUSTOMER_DATA_EXPORT_SQL, export_customers
+from zoneflow.plans.export import CUSTOMER_DATA_EXPORT_SQL, customer_records, export_customers
 from zoneflow.plans.upgrade import upgrade_documents
 from zoneflow.schemas import FEED_COLUMNS, STAGED_FEED_COLUMNS, STAGED_UPSERT_KEYS
 from zoneflow.sources.collection import DocumentCollection
@@ -110,6 +110,12 @@ def test_export_finds_ids_in_every_table(spark, sf01):
     assert got and got == sorted(con.sql(CUSTOMER_DATA_EXPORT_SQL).fetchall())
 
 
+def test_records_of_customers_are_found_without_moving_the_tables(spark, sf01):
+    tables = [jobs.read_table(spark, sf01, t) for t in ("trade_lines", "feed_text", "reject_log", "trade_docs")]
+    plan = customer_records(spark, [3, 17], *tables)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_export_of_odd_lines(spark):
     texts = ["1, 3 ,x", '1,"3",x', "1;3;x", "1;3,3", "1,33", "3,4", "3", "", None, "1,03", '1," 17\t"\r', "1;x;3", "1,3.0"]
     feed = spark.createDataFrame([("f", t) for t in texts], "file_name string, line string")

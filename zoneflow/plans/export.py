@@ -26,9 +26,9 @@ def line_customer(line: str = "line") -> Column:
     return F.when(digits.rlike(r"\A(0|-?[1-9][0-9]*)\z"), digits.try_cast("bigint"))
 
 
-def export_customers(spark: SparkSession, customers: Iterable[int], path: str, lines: DataFrame, feed: DataFrame,
+def customer_records(spark: SparkSession, customers: Iterable[int], lines: DataFrame, feed: DataFrame,
                      rejects: DataFrame, docs: DataFrame) -> DataFrame:
-    """Write every record of ``customers`` below ``path``, a folder for each, and return all of them.
+    """Every record held on ``customers``.
 
     ``lines`` are staged rows, ``feed`` raw lines, ``rejects`` lines that loads
     set aside and ``docs`` raw documents.  A record has its ``source`` table,
@@ -36,7 +36,8 @@ def export_customers(spark: SparkSession, customers: Iterable[int], path: str, l
     staged row is written as its ten fields with commas between.
     """
     wanted = sorted({int(c) for c in customers})
-    ids = spark.createDataFrame([(c,) for c in wanted], "customer_id bigint")
+    # The list goes to every task: Spark does not know how short it is and would shuffle and sort all tables.
+    ids = F.broadcast(spark.createDataFrame([(c,) for c in wanted], "customer_id bigint"))
     fields = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in STAGED_FEED_COLUMNS])
     # The least and greatest id reach the scan of the staged rows.
     near = lines.where(F.col("customer_id").between(wanted[0], wanted[-1])) if wanted else lines
@@ -49,6 +50,13 @@ def export_customers(spark: SparkSession, customers: Iterable[int], path: str, l
         own = rows.select(F.lit(source).alias("source"), F.col(place).alias("place"), content.alias("content"),
                           owner.alias("customer_id")).join(ids, "customer_id")
         found = own if found is None else found.unionByName(own)
+    return found
+
+
+def export_customers(spark: SparkSession, customers: Iterable[int], path: str, lines: DataFrame, feed: DataFrame,
+                     rejects: DataFrame, docs: DataFrame) -> DataFrame:
+    """Write the :func:`customer_records` below ``path``, a folder for each customer, and return all of them."""
+    found = customer_records(spark, customers, lines, feed, rejects, docs)
     # A customer with very many records gets several files.
     (found.hint("rebalance", "customer_id").write.mode("errorifexists").partitionBy("customer_id").parquet(path))
     return spark.read.schema(_COLUMNS).parquet(path).select("customer_id", "source", "place", "content")
