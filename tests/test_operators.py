@@ -143,3 +143,43 @@ def test_keys_of_a_repartition_are_counted_in_more_tasks_than_it_has_partitions(
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def _staged_lines(spark, n):
+    return spark.range(n).selectExpr(
+        "'2026-03-01' batch_date", "'a.csv' file_name", "timestamp_ntz '2026-03-01 05:00:00' received_at",
+        "cast(id as int) seq_no", "cast(id % 50 as int) customer_id", "'USD' from_currency", "'EUR' to_currency",
+        "5 from_currency_amount", "4 to_currency_amount", "'2026-03-01' trading_date", "2026 trading_date_yyyy",
+        "3 trading_date_mm", "1 trading_date_dd")
+
+
+def _first_step_after_the_scan(df):
+    steps = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines()
+             if "Aggregate" in line or "Exchange" in line]
+    return "Exchange" if "Exchange" in steps[-1] else "Aggregate"
+
+
+def test_trades_are_not_grouped_before_they_are_dealt_out(spark):
+    from zoneflow.operators import trades
+
+    lines = _staged_lines(spark, 200)
+    for report in (trades.daily_pair_volume, trades.currency_net_flow, trades.customer_activity_span):
+        assert _first_step_after_the_scan(report(lines)) == "Exchange"
+    assert [r.n_trades for r in trades.daily_pair_volume(lines.unionAll(lines)).collect()] == [200]
+
+
+def test_copies_of_a_frequent_row_are_dealt_to_several_tasks(spark):
+    from zoneflow.operators.identity import dealt_by_content
+
+    copies = spark.range(0, 4000, 1, 40).selectExpr("1 a", "'x' b")
+    dealt = dealt_by_content(copies)
+    assert dealt.columns == ["a", "b"] and dealt.count() == 4000
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert dealt_by_content(copies).selectExpr("spark_partition_id() p").distinct().count() > 3
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

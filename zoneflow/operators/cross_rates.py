@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.functions.codes import currency_code, staged_trade_day
+from zoneflow.operators.identity import dealt_by_content
 from zoneflow.operators.quantiles import lower_median
 from zoneflow.schemas import STAGED_LINE_COLUMNS
 from zoneflow.storage import stored
@@ -24,9 +25,9 @@ def pair_rates(lines: DataFrame) -> DataFrame:
     Exact repeats of a staged row count once; amounts must be positive.
     """
     codes = currency_code("from_currency"), currency_code("to_currency")
-    valid = lines.select(*STAGED_LINE_COLUMNS).where(
+    valid = dealt_by_content(lines.select(*STAGED_LINE_COLUMNS).where(
         (F.col("from_currency_amount") > 0) & (F.col("to_currency_amount") > 0) & (codes[0] != codes[1])
-        & staged_trade_day().isNotNull()).distinct()
+        & staged_trade_day().isNotNull())).distinct()
     rated = stored(valid.select(
         staged_trade_day().alias("trade_day"), codes[0].alias("from_code"), codes[1].alias("to_code"),
         (F.col("to_currency_amount").cast("double") / F.col("from_currency_amount")).alias("rate")), "pair-rates")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions.codes import currency_code, staged_trade_day
 from zoneflow.storage import stored
+from zoneflow.operators.identity import dealt_by_content
 from zoneflow.operators.quantiles import lower_median
 from zoneflow.schemas import STAGED_LINE_COLUMNS
 from zoneflow.sqlref import TRADES_CTE
@@ -23,7 +24,7 @@ def trades(lines: DataFrame) -> DataFrame:
     """Distinct valid trades with ``from_code``, ``to_code`` and ``trade_day`` added.
 
     Rows are filtered first (the simple predicates reach the Parquet scan),
-    de-duplicated on the staged columns alone (a hash aggregate), and only
+    de-duplicated on the staged columns alone (hash aggregates), and only
     then given their derived columns.
     """
     valid = lines.select(*STAGED_LINE_COLUMNS).where(
@@ -31,7 +32,7 @@ def trades(lines: DataFrame) -> DataFrame:
         & (F.col("from_currency_amount") > 0) & (F.col("to_currency_amount") > 0)
         & currency_code("from_currency").isNotNull() & currency_code("to_currency").isNotNull()
         & staged_trade_day().isNotNull())
-    return valid.distinct().select(
+    return dealt_by_content(valid).distinct().select(
         *STAGED_LINE_COLUMNS,
         currency_code("from_currency").alias("from_code"),
         currency_code("to_currency").alias("to_code"),
