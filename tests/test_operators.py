@@ -183,3 +183,11 @@ def test_copies_of_a_frequent_row_are_dealt_to_several_tasks(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_repeated_lines_are_not_dropped_before_they_are_dealt_out(spark):
+    from zoneflow.operators.checks import resent_line_dedupe
+
+    lines = _staged_lines(spark, 200)
+    assert _first_step_after_the_scan(resent_line_dedupe(lines)) == "Exchange"
+    assert resent_line_dedupe(lines.unionAll(lines)).count() == 200

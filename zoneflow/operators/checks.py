@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from zoneflow.functions.codes import currency_code, staged_trade_day, strip_space, trading_date_text
 from zoneflow.functions.documents import encode_document, json_kind, strict_json_value
 from zoneflow.functions.feedline import parse_feed_lines
-from zoneflow.operators.identity import with_document_ids
+from zoneflow.operators.identity import dealt_by_content, with_document_ids
 from zoneflow.operators.ordering import previous_distinct
 from zoneflow.sqlref import STAGED_DAY, code_sql
 from zoneflow.schemas import (FEED_COLUMNS, STAGED_FEED_COLUMNS, STAGED_LINE_COLUMNS,
@@ -82,7 +82,7 @@ def validate_staging_batch(lines: DataFrame) -> DataFrame:
 
 def resent_line_dedupe(lines: DataFrame) -> DataFrame:
     """One row per distinct staged row over all columns (nulls equal)."""
-    return lines.select(*STAGED_LINE_COLUMNS).dropDuplicates(STAGED_LINE_COLUMNS)
+    return dealt_by_content(lines.select(*STAGED_LINE_COLUMNS)).dropDuplicates(STAGED_LINE_COLUMNS)
 
 
 def seq_no_conflicts(lines: DataFrame) -> DataFrame:
