@@ -191,3 +191,11 @@ def test_repeated_lines_are_not_dropped_before_they_are_dealt_out(spark):
     lines = _staged_lines(spark, 200)
     assert _first_step_after_the_scan(resent_line_dedupe(lines)) == "Exchange"
     assert resent_line_dedupe(lines.unionAll(lines)).count() == 200
+
+
+def test_copies_of_lines_are_not_counted_before_they_are_dealt_out(spark):
+    from zoneflow.operators.checks import validate_staging_batch
+
+    lines = _staged_lines(spark, 200)
+    assert _first_step_after_the_scan(validate_staging_batch(lines)) == "Exchange"
+    assert [(r.n_rows, r.n_repeats) for r in validate_staging_batch(lines.unionAll(lines)).collect()] == [(400, 200)]

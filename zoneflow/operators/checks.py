@@ -23,7 +23,7 @@ from zoneflow.schemas import (FEED_COLUMNS, STAGED_FEED_COLUMNS, STAGED_LINE_COL
 
 def _copies(lines: DataFrame, cols: list[str]) -> DataFrame:
     """Distinct rows over ``cols`` with ``_c``, their number of copies."""
-    return lines.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    return dealt_by_content(lines.select(*cols)).groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
 
 
 def amount_anomaly_flags(lines: DataFrame) -> DataFrame:
