@@ -199,3 +199,11 @@ def test_copies_of_lines_are_not_counted_before_they_are_dealt_out(spark):
     lines = _staged_lines(spark, 200)
     assert _first_step_after_the_scan(validate_staging_batch(lines)) == "Exchange"
     assert [(r.n_rows, r.n_repeats) for r in validate_staging_batch(lines.unionAll(lines)).collect()] == [(400, 200)]
+
+
+def test_amounts_of_batches_are_not_made_distinct_before_they_are_dealt_out(spark):
+    from zoneflow.plans.drift import batch_amounts
+
+    lines = _staged_lines(spark, 200)
+    assert _first_step_after_the_scan(batch_amounts(lines)) == "Exchange"
+    assert batch_amounts(lines.unionAll(lines)).count() == 200

@@ -13,21 +13,26 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zoneflow.functions.codes import currency_code
+from zoneflow.operators.identity import dealt_by_content
 
 #: Accuracy of the sketches: shares are off by about 0.001, and exact for batches of fewer amounts.
 _SKETCH = 4000
 _STEPS = 1000  # quantiles at which two distributions are compared
 
 
+def batch_amounts(lines: DataFrame) -> DataFrame:
+    """Batch, currency code and amount sold of each distinct staged row."""
+    return dealt_by_content(lines).distinct().select("batch_date", currency_code("from_currency").alias("code"),
+                                                     F.col("from_currency_amount").cast("long").alias("amount"))
+
+
 def summarise_batches(lines: DataFrame, path: str) -> None:
     """Add the summaries of the batches in ``lines`` to those at ``path``: count and sketch per currency.
 
     Rows that repeat whole within a batch count once; rows without a valid
     currency or a positive amount don't count.  Summarise each batch once.
     """
-    rows = lines.distinct().select("batch_date", currency_code("from_currency").alias("code"),
-                                   F.col("from_currency_amount").cast("long").alias("amount"))
-    (rows.where("code is not null and amount > 0").groupBy("batch_date", "code")
+    (batch_amounts(lines).where("code is not null and amount > 0").groupBy("batch_date", "code")
      .agg(F.count("*").alias("n"), F.kll_sketch_agg_bigint("amount", _SKETCH).alias("sketch"))
      .write.mode("append").parquet(path))
 
