@@ -13,7 +13,7 @@ import pytest
 from tests.oracle import duck
 from zoneflow import jobs
 from zoneflow.operators.cross_rates import daily_cross_rates
-from zoneflow.plans.bundles import BUNDLE_SCHEMA, load_bundles
+from zoneflow.plans.bundles import BUNDLE_SCHEMA, bundle_trades, load_bundles
 from zoneflow.plans.export import CUSTOMER_DATA_EXPORT_SQL, customer_records, export_customers
 from zoneflow.plans.upgrade import upgrade_documents
 from zoneflow.schemas import FEED_COLUMNS, STAGED_FEED_COLUMNS, STAGED_UPSERT_KEYS
@@ -66,6 +66,9 @@ def test_bundles_hold_every_trade_in_order(spark):
     with pytest.raises(ValueError):
         load_bundles(spark, lines, target)
     assert load_bundles(spark, lines.limit(0), DocumentCollection(f"{work}/c")).count() == 0
+    for busy in (0, 200):  # all keys, then some of them, are ordered by several tasks
+        assert _plain(bundle_trades(lines, 7, busy)) == _plain(got)
+    assert bundle_trades(lines, 7)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 
 def test_bundles_of_stored_trades(spark, sf01):

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from zoneflow.operators.loading import new_load_id, staged_as_feed
 from zoneflow.schemas import FEED_SCHEMA, UPSERT_KEYS
 from zoneflow.sources.collection import DocumentCollection
+from zoneflow.storage import stored
 
 _LISTED = [f for f in FEED_SCHEMA.fields if f.name not in UPSERT_KEYS]
 #: Declared fields of such a document.
@@ -27,32 +28,64 @@ BUNDLE_SCHEMA = T.StructType(
 _FILE = ["batch_date", "file_name"]
 _ORDER = ["SeqNo", "FromCurrency", "ToCurrency", "FromCurrencyAmount", "ToCurrencyAmount", "Trading_Date"]
 _BLOCK = 1 << 16  # sequence numbers ordered in one task
+_BUSY = 1 << 18  # a key with more trades is ordered by several tasks
 
 
 def _before(window) -> F.Column:
     return F.coalesce(F.sum("copies").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
-def bundle_trades(lines: DataFrame, most: int = 100) -> DataFrame:
+def _equal(columns: list[str]) -> F.Column:
+    return reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns])
+
+
+def bundle_trades(lines: DataFrame, most: int = 100, busy: int = _BUSY) -> DataFrame:
     """Documents under ``BUNDLE_SCHEMA``: each key's trades in order, at most ``most`` in a part.
 
     Trades are ordered by batch, file and sequence number, then by their other
     fields, nulls first.  Null key parts are equal to each other, and repeated
-    rows are listed each.  A busy customer's trades are ordered in blocks of a
-    file's sequence numbers; only the sizes of the blocks are added up per key,
-    and copies of a row are counted before they move.
+    rows are listed each.  Trades move once, to the task that orders their key;
+    only those of keys with more than ``busy`` trades are ordered by several tasks.
+    """
+    rows = staged_as_feed(lines, _FILE)
+    frequent = stored(rows.groupBy(*UPSERT_KEYS).agg(F.count("*").alias("n")).where(F.col("n") > busy).select(
+        *[F.col(k).alias(f"_{k}") for k in UPSERT_KEYS]), "busy-keys")
+    if frequent.isEmpty():
+        return _bundle_by_key(rows, most)
+    # At most one in ``busy`` rows is such a key, so their list is short.
+    keys = F.broadcast(frequent)
+    return _bundle_by_key(rows.join(keys, _equal(UPSERT_KEYS), "left_anti"), most).unionByName(
+        _bundle_in_blocks(rows.join(keys, _equal(UPSERT_KEYS), "left_semi"), most))
+
+
+def _bundle_by_key(rows: DataFrame, most: int) -> DataFrame:
+    """Bundles of keys whose trades fit a task."""
+    place = F.row_number().over(Window.partitionBy(*UPSERT_KEYS).orderBy(*_FILE, *_ORDER))
+    placed = rows.repartition(*UPSERT_KEYS).select(
+        *UPSERT_KEYS, place.alias("place"), F.struct(*[f.name for f in _LISTED]).alias("trade"))
+    part = (F.floor((F.col("place") - 1) / most) + 1).cast("int")
+    listed = F.sort_array(F.collect_list(F.struct("place", "trade")))
+    return placed.groupBy(*UPSERT_KEYS, part.alias("Part")).agg(
+        F.count("*").alias("n_trades"), F.transform(listed, lambda x: x["trade"]).alias("trades"))
+
+
+def _bundle_in_blocks(rows: DataFrame, most: int) -> DataFrame:
+    """Bundles of keys of any size.
+
+    A key's trades are ordered in blocks of a file's sequence numbers; only the
+    sizes of the blocks are added up per key, and copies of a row are counted
+    before they move.
     """
     block = [*UPSERT_KEYS, *_FILE, "block"]
-    rows = staged_as_feed(lines, _FILE).groupBy(*_FILE, *FEED_SCHEMA.names).agg(
+    counted = rows.groupBy(*_FILE, *FEED_SCHEMA.names).agg(
         F.count("*").alias("copies")).withColumn("block", F.floor(F.col("SeqNo") / _BLOCK))
-    placed = rows.withColumn("within", _before(Window.partitionBy(*block).orderBy(*_ORDER)))
-    sizes = rows.groupBy(*block).agg(F.sum("copies").alias("copies"))
+    placed = counted.withColumn("within", _before(Window.partitionBy(*block).orderBy(*_ORDER)))
+    sizes = counted.groupBy(*block).agg(F.sum("copies").alias("copies"))
     starts = sizes.select(*[F.col(c).alias(f"_{c}") for c in block],
                           _before(Window.partitionBy(*UPSERT_KEYS).orderBy(*_FILE, "block")).alias("earlier"))
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in block])
     first, end = F.col("earlier") + F.col("within"), F.col("earlier") + F.col("within") + F.col("copies")
     part = F.explode(F.sequence(F.floor(first / most), F.floor((end - 1) / most)))
-    spread = placed.join(starts, same).select(
+    spread = placed.join(starts, _equal(block)).select(
         *UPSERT_KEYS, first.alias("first"), end.alias("end"), F.struct(*[f.name for f in _LISTED]).alias("trade"),
         part.alias("part"))
     place = F.greatest("first", F.col("part") * most)
