@@ -207,3 +207,10 @@ def test_amounts_of_batches_are_not_made_distinct_before_they_are_dealt_out(spar
     lines = _staged_lines(spark, 200)
     assert _first_step_after_the_scan(batch_amounts(lines)) == "Exchange"
     assert batch_amounts(lines.unionAll(lines)).count() == 200
+
+
+def test_rows_are_not_ranked_before_they_are_dealt_out_by_key(spark):
+    lines = _staged_lines(spark, 200)
+    latest = latest_per_key(lines, ["customer_id"], ["seq_no"])
+    assert _first_step_after_the_scan(latest) == "Exchange"
+    assert sorted(r.seq_no for r in latest.collect()) == list(range(150, 200))
