@@ -216,6 +216,15 @@ def test_spread_by_folders_splits_a_hot_folder_and_keeps_rows(spark):
     assert all(len(t) == 1 for t in cold_tasks.values())
 
 
+def test_writers_of_folders_grow_with_the_rows(spark):
+    from zoneflow.operators.sinks import spread_by_folders
+
+    n = spark.sparkContext.defaultParallelism + 3
+    rows = spark.range(n * 1_000_000).selectExpr("id % 100 as k")
+    plan = spread_by_folders(rows, ["k"])._jdf.queryExecution().executedPlan().toString()
+    assert f", {n}), REPARTITION_BY_NUM" in plan
+
+
 def test_an_upsert_leaves_no_more_files_than_loads(spark, tmp_path):
     coll = DocumentCollection(str(tmp_path / "raw"))
     for load in ("a", "b", "c"):
