@@ -164,7 +164,7 @@ def test_trades_are_not_grouped_before_they_are_dealt_out(spark):
 
     lines = _staged_lines(spark, 200)
     for report in (trades.daily_pair_volume, trades.currency_net_flow, trades.customer_activity_span,
-                   trades.daily_rate_stats, trades.top_customers_by_trades):
+                   trades.daily_rate_stats, trades.customer_daily_turnover, trades.top_customers_by_trades):
         assert _first_step_after_the_scan(report(lines)) == "Exchange"
     assert [r.n_trades for r in trades.daily_pair_volume(lines.unionAll(lines)).collect()] == [200]
 
